@@ -34,19 +34,22 @@ def latest_version(df: DataFrame, keys: list[str], order_col: str,
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in keep]))
 
 
-def clean_ledger(raw: DataFrame) -> DataFrame:
+def clean_ledger(raw: DataFrame, keep_ingested: bool = False) -> DataFrame:
     """Silver loan ledger: one row per loan and month, typed, with delinquency columns.
 
     The row with the latest ``ingested_at`` wins, so corrections replace older
-    rows and re-sent copies collapse.
+    rows and re-sent copies collapse. ``keep_ingested`` keeps the winning
+    row's ``ingested_at`` so later batches can be merged in.
     """
+    extra = ["ingested_at"] if keep_ingested else []
     latest = latest_version(raw, ["loan_id", "snapshot_date"], "ingested_at",
-                            [c for c in LEDGER_COLUMNS if c not in ("loan_id", "snapshot_date")])
-    return ledger_delinquency(latest)
+                            [c for c in LEDGER_COLUMNS if c not in ("loan_id", "snapshot_date")] + extra)
+    return ledger_delinquency(latest, extra)
 
 
-def ledger_delinquency(latest: DataFrame) -> DataFrame:
+def ledger_delinquency(latest: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Type and zero-fill one-version-per-key ledger rows and derive MOB and DPD."""
+    extra = extra or []
     zero = F.lit(0)
     typed = latest.select(
         "loan_id", "Customer_ID",
@@ -54,7 +57,7 @@ def ledger_delinquency(latest: DataFrame) -> DataFrame:
         F.coalesce(F.col("tenure"), zero).cast("int").alias("tenure"),
         F.coalesce(F.col("installment_num"), zero).cast("int").alias("installment_num"),
         *[F.coalesce(C.to_double(m), F.lit(0.0)).alias(m) for m in LEDGER_MONEY],
-        "snapshot_date",
+        "snapshot_date", *extra,
     )
     missed = K.installments_missed("overdue_amt", "due_amt")
     first = K.first_missed_date("snapshot_date", missed)
@@ -64,7 +67,8 @@ def ledger_delinquency(latest: DataFrame) -> DataFrame:
         missed.alias("installments_missed"),
         first.alias("first_missed_date"),
         K.days_past_due("snapshot_date", first, "overdue_amt").alias("dpd"),
-    ).select(*SILVER_LEDGER_COLUMNS)
+        *extra,
+    ).select(*SILVER_LEDGER_COLUMNS, *extra)
 
 
 def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -442,8 +442,9 @@ def _scores_frame(pm: PipelineModel, rows: DataFrame, version: str, data_type) -
                     data_type.alias("data_type"))
 
 
-def _write_scores(spark: SparkSession, data_dir: str, scores: DataFrame, run_date) -> DataFrame:
-    path = os.path.join(registry_dir(spark, data_dir), "predictions")
+def _write_scores(spark: SparkSession, data_dir: str, scores: DataFrame, run_date,
+                  store_name: str = "predictions") -> DataFrame:
+    path = os.path.join(registry_dir(spark, data_dir), store_name)
     out = scores.withColumn("run_date", F.lit(_d(run_date)))
     store.write_snapshot(out, path, ["model_name", "run_date", "data_type"])
     back = spark.read.schema(out.schema).parquet(path)
@@ -482,6 +483,6 @@ def score_backfill(spark: SparkSession, data_dir: str, start: str = "2023-01-01"
     rows = t.feature_store.filter((F.col("snapshot_date") >= F.lit(_d(start)))
                                   & (F.col("snapshot_date") <= F.lit(add_months(last, -6))))
     scores = _scores_frame(pm, rows, version, F.lit("training"))
-    stored = _write_scores(spark, data_dir, scores, _d(model_run_date))
+    stored = _write_scores(spark, data_dir, scores, _d(model_run_date), "backfill_predictions")
     return stored.filter(F.col("data_type") == "training").select(*KEYS, "model_name", "model_predictions",
                                                                   "data_type")
