@@ -23,21 +23,30 @@ def _missing(df: DataFrame, c: str) -> Column:
 
 
 def frame_profile(df: DataFrame, cols: list[str]) -> dict:
-    """One aggregate pass: rows, per-column missing and distinct counts, missing rows.
+    """Rows, missing cells and rows, and per column: missing, distinct and most common value.
 
-    Returns plain numbers (one per column), fitted once per side.
+    Missing counts come from one aggregate; distinct counts and most common
+    values from one grouped count over the unpivoted (column, value) pairs,
+    which shuffles distinct pairs only. All outputs are per column numbers.
     """
     row_missing = sum((F.when(_missing(df, c), 1).otherwise(0) for c in cols), F.lit(0))
     aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(row_missing > 0).alias("_rows_missing"),
             F.sum(row_missing).alias("_cells")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(_missing(df, c)).alias(f"m{i}"),
-                 F.count_distinct(F.when(~_missing(df, c), F.col(c))).alias(f"d{i}")]
+    aggs += [F.count_if(_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
     r = df.agg(*aggs).first()
+    arr = F.array(*[F.struct(F.lit(i).alias("i"),
+                             F.when(~_missing(df, c), F.col(c).cast("double")).alias("v"))
+                    for i, c in enumerate(cols)])
+    pairs = df.select(F.explode(arr).alias("_p")).select("_p.i", "_p.v").filter(F.col("v").isNotNull())
+    freq = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    per = {x["i"]: x for x in freq.groupBy("i").agg(
+        F.count(F.lit(1)).alias("d"),
+        F.min_by(F.struct("v", "n"), F.struct(-F.col("n"), F.col("v"))).alias("top")).collect()}
     return {
         "rows": r["_rows"], "rows_missing": r["_rows_missing"], "cells": r["_cells"] or 0,
         "missing": [r[f"m{i}"] for i in range(len(cols))],
-        "distinct": [r[f"d{i}"] for i in range(len(cols))],
+        "distinct": [per[i]["d"] if i in per else 0 for i in range(len(cols))],
+        "top_rows": [per[i]["top"]["n"] if i in per else 0 for i in range(len(cols))],
     }
 
 

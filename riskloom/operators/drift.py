@@ -36,14 +36,19 @@ def sided_long(base: DataFrame, cur: DataFrame, cols: list[str]) -> DataFrame:
     return one(base, BASE).unionByName(one(cur, CUR))
 
 
-def bucket_plan(lf: DataFrame, max_categories: int = 20) -> DataFrame:
+def value_counts(lf: DataFrame) -> DataFrame:
+    """(column, _o, side, value, n): how many rows of each side hold each non-NULL value."""
+    return (lf.filter(F.col("value").isNotNull())
+            .groupBy("column", "_o", "side", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def bucket_plan(freq: DataFrame, max_categories: int = 20) -> DataFrame:
     """Per column: method, pooled min/max, bin count and per-side non-NULL counts."""
-    vals = lf.filter(F.col("value").isNotNull())
-    st = vals.groupBy("column", "_o").agg(
-        F.count_distinct(F.when(F.col("side") == BASE, F.col("value"))).alias("_bd"),
-        F.min("value").alias("_min"), F.max("value").alias("_max"), F.count("value").alias("_n"),
-        F.count_if(F.col("side") == BASE).alias("base_rows"),
-        F.count_if(F.col("side") == CUR).alias("cur_rows"))
+    st = freq.groupBy("column", "_o").agg(
+        F.count_if(F.col("side") == BASE).alias("_bd"),
+        F.min("value").alias("_min"), F.max("value").alias("_max"), F.sum("n").alias("_n"),
+        F.sum(F.when(F.col("side") == BASE, F.col("n")).otherwise(0)).alias("base_rows"),
+        F.sum(F.when(F.col("side") == CUR, F.col("n")).otherwise(0)).alias("cur_rows"))
     k = (F.ceil(F.log2(F.col("_n"))) + 1).cast("int")
     return st.select(
         "column", "_o", "_min", "_max", "base_rows", "cur_rows",
@@ -59,19 +64,23 @@ def _bucket_expr() -> Column:
     return F.when(F.col("method") == "categorical", F.col("value")).otherwise(idx.cast("double"))
 
 
-def bucket_counts(lf: DataFrame, plan: DataFrame) -> DataFrame:
-    """(column, bucket, base, cur) counts for buckets holding values on either side."""
-    vals = lf.filter(F.col("value").isNotNull()).join(F.broadcast(plan), ["column", "_o"])
+def bucket_counts(freq: DataFrame, plan: DataFrame) -> DataFrame:
+    """(column, bucket, base, cur) counts for buckets holding values on either side.
+
+    The plan has one row per column, so broadcasting it is bounded by the schema.
+    """
+    vals = freq.join(F.broadcast(plan), ["column", "_o"])
     return vals.groupBy("column", "_o", _bucket_expr().alias("bucket")).agg(
-        F.count_if(F.col("side") == BASE).alias("base"), F.count_if(F.col("side") == CUR).alias("cur"))
+        F.sum(F.when(F.col("side") == BASE, F.col("n")).otherwise(0)).alias("base"),
+        F.sum(F.when(F.col("side") == CUR, F.col("n")).otherwise(0)).alias("cur"))
 
 
 def psi_by_column(base: DataFrame, cur: DataFrame, cols: list[str], threshold: float,
                   max_categories: int = 20) -> DataFrame:
     """(column, method, buckets, base_rows, cur_rows, psi, drifted) per column, in column order."""
-    lf = sided_long(base, cur, cols)
-    plan = bucket_plan(lf, max_categories)
-    counts = bucket_counts(lf, plan).join(F.broadcast(plan.select("column", "base_rows", "cur_rows")), "column")
+    freq = value_counts(sided_long(base, cur, cols))
+    plan = bucket_plan(freq, max_categories)
+    counts = bucket_counts(freq, plan).join(F.broadcast(plan.select("column", "base_rows", "cur_rows")), "column")
     bs = F.col("base") / F.col("base_rows")
     cs = F.col("cur") / F.col("cur_rows")
     bs = F.when(bs == 0, ZERO_SHARE).otherwise(bs)
@@ -94,9 +103,9 @@ def psi_by_column(base: DataFrame, cur: DataFrame, cols: list[str], threshold: f
 
 def distribution(base: DataFrame, cur: DataFrame, col: str, max_categories: int = 20) -> DataFrame:
     """Counts and shares per side and bucket, empty buckets included."""
-    lf = sided_long(base, cur, [col])
-    plan = bucket_plan(lf, max_categories)
-    counts = bucket_counts(lf, plan)
+    freq = value_counts(sided_long(base, cur, [col]))
+    plan = bucket_plan(freq, max_categories)
+    counts = bucket_counts(freq, plan)
     p = plan.first()
     spark = base.sparkSession
     if p is None:

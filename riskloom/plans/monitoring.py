@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from riskloom.operators import checks as K
 from riskloom.operators import drift as Dr
-from riskloom.operators.split import add_months, assign_time_split
+from riskloom.operators.split import add_months, split_calendar
 from riskloom.plans.gold import Tables
 from riskloom.schema import MONITORED_FEATURES
 from riskloom.sources import store
@@ -44,14 +44,19 @@ class Frames:
         self.model = model
         store.shared_dir(spark)
         d = self.run_date
-        train = assign_time_split(self.t.training, d).filter(F.col("split") == "train")
-        cur = self.t.training.filter((F.col("snapshot_date") >= F.lit(d))
-                                     & (F.col("snapshot_date") < F.lit(add_months(d, 1))))
-        self.base = train.select(*FRAME_COLUMNS).checkpoint(eager=True)
-        self.cur = cur.select(*FRAME_COLUMNS).checkpoint(eager=True)
-        self.base_rows = self.base.count()
-        self.cur_rows = self.cur.count()
-        self._scores = None
+        cal = split_calendar(d)
+        dcol = F.col("snapshot_date")
+        side = (F.when(dcol.between(F.lit(cal.train_start), F.lit(cal.train_end)), Dr.BASE)
+                .when((dcol >= F.lit(d)) & (dcol < F.lit(add_months(d, 1))), Dr.CUR))
+        both = (self.t.training.withColumn("_side", side).filter(F.col("_side").isNotNull())
+                .select("_side", *FRAME_COLUMNS).checkpoint(eager=True))
+        self.base = both.filter(F.col("_side") == Dr.BASE).drop("_side")
+        self.cur = both.filter(F.col("_side") == Dr.CUR).drop("_side")
+        counts = {r["_side"]: r["n"] for r in both.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+        self.base_rows = counts.get(Dr.BASE, 0)
+        self.cur_rows = counts.get(Dr.CUR, 0)
+        self.memo: dict = {}
+        self._score_frames: dict = {}
 
     def checked(self, side: DataFrame) -> DataFrame:
         """Frame with the date as a day number so every column compares as a number."""
@@ -59,10 +64,18 @@ class Frames:
 
     def scores(self, model: str | None = None) -> tuple[DataFrame, DataFrame]:
         m = model or self.model or DEFAULT_SCORE_MODEL
-        s = self.t.scores.filter(F.col("model_name") == m).select("data_type", "model_predictions")
-        s = s.checkpoint(eager=True)
-        return (s.filter(F.col("data_type") == "training").select("model_predictions"),
-                s.filter(F.col("data_type") == "current").select("model_predictions"))
+        if m not in self._score_frames:
+            s = self.t.scores.filter(F.col("model_name") == m).select("data_type", "model_predictions")
+            s = s.checkpoint(eager=True)
+            self._score_frames[m] = (s.filter(F.col("data_type") == "training").select("model_predictions"),
+                                     s.filter(F.col("data_type") == "current").select("model_predictions"))
+        return self._score_frames[m]
+
+    def once(self, key, compute):
+        """Compute a per-run result once and reuse it across reports and suites."""
+        if key not in self.memo:
+            self.memo[key] = compute()
+        return self.memo[key]
 
 
 # ---------------------------------------------------------------- drift reports
@@ -97,12 +110,18 @@ def score_psi(spark: SparkSession, data_dir: str, model: str = DEFAULT_SCORE_MOD
 
 def _dataset_drift(fr: Frames, threshold: float = 0.3, share: float = 0.5) -> DataFrame:
     cols = MONITORED_FEATURES
-    p = Dr.psi_by_column(fr.base, fr.cur, cols, threshold)
-    drifted = p.agg(F.count_if("drifted").alias("n")).first()["n"]
+
+    def compute():
+        # one row per monitored column: the result is bounded by the schema
+        return [(r["column"], r["method"], r["psi"], r["drifted"])
+                for r in Dr.psi_by_column(fr.base, fr.cur, cols, threshold).collect()]
+    rows = fr.once(("dataset_drift", threshold), compute)
+    drifted = sum(1 for r in rows if r[3])
     frac = drifted / len(cols)
-    return p.select("column", "method", "psi", "drifted",
-                    F.lit(drifted).cast("int").alias("drifted_columns"),
-                    F.lit(frac).alias("drifted_share"), F.lit(frac >= share).alias("dataset_drifted"))
+    return fr.spark.createDataFrame(
+        [r + (drifted, frac, frac >= share) for r in rows],
+        "column string, method string, psi double, drifted boolean, drifted_columns int, "
+        "drifted_share double, dataset_drifted boolean")
 
 
 def dataset_drift(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN,
@@ -138,6 +157,10 @@ def column_quantiles(spark: SparkSession, data_dir: str, run_date: str = DEFAULT
 
 
 def _side_profiles(fr: Frames) -> dict:
+    return fr.once("side_profiles", lambda: _compute_side_profiles(fr))
+
+
+def _compute_side_profiles(fr: Frames) -> dict:
     out = {}
     for side, df in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur)):
         c = fr.checked(df)
@@ -287,6 +310,10 @@ def _dup_col_rows(prof: dict) -> list[tuple]:
 
 
 def _drift_rows(fr: Frames, model: str, threshold: float = 0.2) -> list[tuple]:
+    return fr.once(("drift_rows", model, threshold), lambda: _compute_drift_rows(fr, model, threshold))
+
+
+def _compute_drift_rows(fr: Frames, model: str, threshold: float) -> list[tuple]:
     def row(suite, col, psi):
         ok = psi is not None and psi < threshold
         return (suite, "drift", col, psi, None, float(threshold), "SUCCESS" if ok else "FAIL")
@@ -301,6 +328,10 @@ def _drift_share_rows(fr: Frames, threshold: float = 0.3, share: float = 0.3) ->
 
 
 def _stat_rows(fr: Frames, model: str) -> list[tuple]:
+    return fr.once(("stat_rows", model), lambda: _compute_stat_rows(fr, model))
+
+
+def _compute_stat_rows(fr: Frames, model: str) -> list[tuple]:
     def stats(df, col):
         v = F.col(col).cast("double")
         r = df.agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
@@ -326,39 +357,36 @@ def _stat_rows(fr: Frames, model: str) -> list[tuple]:
 
 
 def _target_corr_rows(fr: Frames) -> list[tuple]:
+    return fr.once("target_corr_rows", lambda: _compute_target_corr_rows(fr))
+
+
+def _compute_target_corr_rows(fr: Frames) -> list[tuple]:
     def corr(df):
-        aggs = []
         y = F.col("label").cast("double")
-        for i, c in enumerate(MONITORED_FEATURES):
-            x = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
-            both = x.isNotNull() & y.isNotNull()
-            xb, yb = F.when(both, x), F.when(both, y)
-            aggs += [F.count_if(both).alias(f"n{i}"), F.covar_pop(xb, yb).alias(f"c{i}"),
-                     F.var_pop(xb).alias(f"vx{i}"), F.var_pop(yb).alias(f"vy{i}"),
-                     (F.max(xb) > F.min(xb)).alias(f"sx{i}"), (F.max(yb) > F.min(yb)).alias(f"sy{i}")]
-        r = df.agg(*aggs).first()
+        arr = F.array(*[F.struct(F.lit(c).alias("column"),
+                                 F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("x"))
+                        for c in MONITORED_FEATURES])
+        pairs = (df.select(y.alias("y"), F.explode(arr).alias("_p"))
+                 .select("_p.column", "_p.x", "y").filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+        stats = pairs.groupBy("column").agg(
+            F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("c"), F.var_pop("x").alias("vx"),
+            F.var_pop("y").alias("vy"), (F.max("x") > F.min("x")).alias("sx"),
+            (F.max("y") > F.min("y")).alias("sy"))
         out = {}
-        for i, c in enumerate(MONITORED_FEATURES):
-            ok = r[f"n{i}"] >= 2 and r[f"sx{i}"] and r[f"sy{i}"] and r[f"vx{i}"] > 0 and r[f"vy{i}"] > 0
-            out[c] = max(-1.0, min(1.0, r[f"c{i}"] / (r[f"vx{i}"] * r[f"vy{i}"]) ** 0.5)) if ok else None
+        for r in stats.collect():
+            ok = r["n"] >= 2 and r["sx"] and r["sy"] and r["vx"] > 0 and r["vy"] > 0
+            out[r["column"]] = max(-1.0, min(1.0, r["c"] / (r["vx"] * r["vy"]) ** 0.5)) if ok else None
         return out
     b, c = corr(fr.base), corr(fr.cur)
     return [K.check_row("target_drift", "target_correlation", col, c[col], b[col] - 0.25, b[col] + 0.25)
-            for col in MONITORED_FEATURES if b[col] is not None and c[col] is not None]
+            for col in MONITORED_FEATURES if b.get(col) is not None and c.get(col) is not None]
 
 
 def _quality_rows(fr: Frames, prof: dict) -> list[tuple]:
-    def top_share(df, n):
-        if not n:
-            return [0.0] * len(FRAME_COLUMNS)
-        c = fr.checked(df)
-        aggs = [F.mode(F.col(col), True).alias(f"m{i}") for i, col in enumerate(FRAME_COLUMNS)]
-        modes = c.agg(*aggs).first()
-        cnt = c.agg(*[F.count_if(F.col(col) == modes[f"m{i}"]).alias(f"k{i}") if modes[f"m{i}"] is not None
-                      else F.lit(0).alias(f"k{i}") for i, col in enumerate(FRAME_COLUMNS)]).first()
-        return [cnt[f"k{i}"] / n for i in range(len(FRAME_COLUMNS))]
+    def top_share(p):
+        return [t / p["rows"] if p["rows"] else 0.0 for t in p["top_rows"]]
     bn, cn = prof[Dr.BASE]["rows"], prof[Dr.CUR]["rows"]
-    bt, ct = top_share(fr.base, bn), top_share(fr.cur, cn)
+    bt, ct = top_share(prof[Dr.BASE]), top_share(prof[Dr.CUR])
     rows = []
     for i, col in enumerate(FRAME_COLUMNS):
         bm = prof[Dr.BASE]["missing"][i] / bn if bn else 0.0
@@ -369,6 +397,11 @@ def _quality_rows(fr: Frames, prof: dict) -> list[tuple]:
 
 
 def _stability_rows(fr: Frames, prof: dict, model: str, max_categories: int = 20) -> list[tuple]:
+    return fr.once(("stability_rows", model, max_categories),
+                   lambda: _compute_stability_rows(fr, prof, model, max_categories))
+
+
+def _compute_stability_rows(fr: Frames, prof: dict, model: str, max_categories: int = 20) -> list[tuple]:
     rows = [K.check_row("stability", "column_types", None,
                         sum(1 for a, b in zip(fr.base.dtypes, fr.cur.dtypes) if a != b), None, 0)]
     base_distinct = dict(zip(FRAME_COLUMNS, prof[Dr.BASE]["distinct"]))
