@@ -11,7 +11,7 @@ import itertools
 import json
 import random
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, LogisticRegression, RandomForestClassifier,
 )
@@ -24,7 +24,8 @@ from riskloom.operators import evaluate as E
 from riskloom.operators import preprocess as PP
 
 KEYS = ["Customer_ID", "snapshot_date"]
-FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 100_000
+MAX_FIT_PARTITIONS = 2_000
 
 BOOSTED_DEFAULT = {"trees": 100, "depth": 4, "rate": 0.1, "sampling": 0.8}
 LOGISTIC_DEFAULT = {"C": 1.0}
@@ -36,9 +37,19 @@ FOREST_GRID = {"trees": [100, 200], "depth": [10, 20], "leaf": [1, 2], "split":
                "features": ["sqrt", "log2"]}
 
 
-def layout(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Content-determined partitioning and order for reproducible seeded fits."""
-    return df.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS)
+def fit_partitions(n_rows: int) -> int:
+    """Partitions for a fit: about 100,000 rows each, so small fits avoid per-task overhead."""
+    return max(1, min(MAX_FIT_PARTITIONS, -(-n_rows // ROWS_PER_FIT_PARTITION)))
+
+
+def layout(df: DataFrame, n_rows: int) -> DataFrame:
+    """Content-determined partitioning and order for reproducible seeded fits.
+
+    The partition count depends only on the row count, and rows are hashed to
+    partitions and sorted by their keys, so the same rows always give the
+    same layout whatever order or partitioning they arrived in.
+    """
+    return df.repartition(fit_partitions(n_rows), *KEYS).sortWithinPartitions(*KEYS)
 
 
 def grid(spec: dict) -> list[dict]:
@@ -89,7 +100,7 @@ def fit_pipeline(prepared_train: DataFrame, prep: PP.PreprocessModel, kind: str,
     """Fit the classifier on already-preprocessed training rows; return prep + assembler + model."""
     n = n_train if n_train is not None else prepared_train.count()
     est = estimator(kind, params, n, seed)
-    data = assembler().transform(layout(prepared_train))
+    data = assembler().transform(layout(prepared_train, n))
     model = est.fit(data)
     return PipelineModel(stages=[prep, assembler(), model])
 
@@ -131,23 +142,44 @@ def stratified_folds(df: DataFrame, folds: int, seed: int = 88, label: str = "la
     return label_rank(df, label, seed).withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_rank")
 
 
+FIT_PARALLELISM = 8
+
+
+def run_parallel(tasks, parallelism: int = FIT_PARALLELISM) -> list:
+    """Run independent Spark fits concurrently (each submits its own jobs); results keep task order."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda f: f(), tasks))
+
+
+def holdout_auc(pm: PipelineModel, rows: DataFrame) -> float:
+    scored = score_prepared(pm, rows).select(F.lit(1).alias("_g"), F.col("probability").alias("score"), "label")
+    a = E.auc(scored, ["_g"]).first()
+    return a["auc"] if a is not None and a["auc"] is not None else 0.5
+
+
 def cross_validate(prepared_train: DataFrame, prep: PP.PreprocessModel, kind: str,
-                   candidates: list[dict], folds: int, seed: int = 88, fold_seed: int = 88) -> list[dict]:
-    """Mean and population deviation of held-out AUC per candidate."""
+                   candidates: list[dict], folds: int, seed: int = 88, fold_seed: int = 88,
+                   parallelism: int = FIT_PARALLELISM) -> list[dict]:
+    """Mean and population deviation of held-out AUC per candidate.
+
+    Every (candidate, fold) fit is independent, so they run concurrently.
+    """
     with_folds = stratified_folds(prepared_train, folds, fold_seed).checkpoint(eager=True)
-    results = []
-    for p in candidates:
-        aucs = []
-        for k in range(folds):
+
+    def task(p, k):
+        def run():
             tr = with_folds.filter(F.col("fold") != k).drop("fold")
             va = with_folds.filter(F.col("fold") == k).drop("fold")
-            pm = fit_pipeline(tr, prep, kind, p, seed)
-            scored = score_prepared(pm, va).select(F.lit(1).alias("_g"), F.col("probability").alias("score"),
-                                                  "label")
-            a = E.auc(scored, ["_g"]).first()
-            aucs.append(a["auc"] if a is not None and a["auc"] is not None else 0.5)
-        mean = sum(aucs) / len(aucs)
-        std = (sum((x - mean) ** 2 for x in aucs) / len(aucs)) ** 0.5
+            return holdout_auc(fit_pipeline(tr, prep, kind, p, seed), va)
+        return run
+
+    aucs = run_parallel([task(p, k) for p in candidates for k in range(folds)], parallelism)
+    results = []
+    for i, p in enumerate(candidates):
+        xs = aucs[i * folds:(i + 1) * folds]
+        mean = sum(xs) / len(xs)
+        std = (sum((x - mean) ** 2 for x in xs) / len(xs)) ** 0.5
         results.append({"params": p, "mean_auc": mean, "std_auc": std})
     best = max(range(len(results)), key=lambda i: (results[i]["mean_auc"], -i))
     for i, r in enumerate(results):

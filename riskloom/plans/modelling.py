@@ -192,23 +192,26 @@ def learning_curve(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_R
     data = data.withColumn("_u", (F.xxhash64(F.lit(seed + 1), *KEYS).bitwiseAND(F.lit((1 << 53) - 1))
                                   .cast("double") / float(1 << 53))).checkpoint(eager=True)
     fracs = [round(0.1 * i, 1) for i in range(1, 11)]
-    per = {f: {"n": [], "tr": [], "va": []} for f in fracs}
-    for k in range(folds):
-        part = data.filter(F.col("fold") != k)
-        va = data.filter(F.col("fold") == k)
-        for f in fracs:
+
+    def task(k, f):
+        def run():
+            part = data.filter(F.col("fold") != k)
+            va = data.filter(F.col("fold") == k)
             sample = part.filter(F.col("_u") < f) if f < 1.0 else part
             n = sample.count()
             if n == 0:
-                continue
+                return None
             pm = M.fit_pipeline(sample.drop("fold", "_u"), tr.prep, "forest", M.FOREST_DEFAULT, seed, n)
-            a_tr = E.auc(M.score_prepared(pm, sample).select(F.lit(1).alias("_g"), F.col("probability").alias("score"),
-                                                            "label"), ["_g"]).first()
-            a_va = E.auc(M.score_prepared(pm, va).select(F.lit(1).alias("_g"), F.col("probability").alias("score"),
-                                                        "label"), ["_g"]).first()
-            per[f]["n"].append(n)
-            per[f]["tr"].append(a_tr["auc"] if a_tr and a_tr["auc"] is not None else 0.5)
-            per[f]["va"].append(a_va["auc"] if a_va and a_va["auc"] is not None else 0.5)
+            return n, M.holdout_auc(pm, sample), M.holdout_auc(pm, va)
+        return run
+
+    results = M.run_parallel([task(k, f) for k in range(folds) for f in fracs])
+    per = {f: {"n": [], "tr": [], "va": []} for f in fracs}
+    for (k, f), res in zip([(k, f) for k in range(folds) for f in fracs], results):
+        if res is not None:
+            per[f]["n"].append(res[0])
+            per[f]["tr"].append(res[1])
+            per[f]["va"].append(res[2])
 
     def ms(xs):
         if not xs:
