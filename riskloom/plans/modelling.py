@@ -413,7 +413,7 @@ def train_monthly_models(spark: SparkSession, data_dir: str, run_date: str = DEF
     """
     tr = Training(spark, data_dir, run_date)
     from riskloom.plans.monitoring import FRAME_COLUMNS
-    mon = store.job_dir(spark, "monitoring", "frames")
+    mon = store.source_dir(spark, data_dir, "monitoring", "frames")
     frames = tr.split.filter(F.col("split") == "train").select(*FRAME_COLUMNS).withColumn("side", F.lit("baseline"))
     cur = tr.t.training.filter((F.col("snapshot_date") >= F.lit(tr.run_date))
                                & (F.col("snapshot_date") < F.lit(add_months(tr.run_date, 1))))

@@ -256,12 +256,13 @@ def monthly_drift_report(spark: SparkSession, data_dir: str, run_date: str = DEF
     """Data, target and prediction drift and a performance summary as one long table."""
     fr = Frames(spark, data_dir, run_date)
     out = _monthly_drift_report(fr, model)
-    return _store_by_run(spark, out, "drift_reports", fr.run_date)
+    return _store_by_run(spark, out, "drift_reports", fr.run_date, data_dir)
 
 
-def _store_by_run(spark: SparkSession, df: DataFrame, name: str, run_date: dt.date) -> DataFrame:
+def _store_by_run(spark: SparkSession, df: DataFrame, name: str, run_date: dt.date,
+                  data_dir: str = "") -> DataFrame:
     """Store rows under their run date (replacing only that date) and read them back."""
-    path = store.job_dir(spark, "monitoring", name)
+    path = store.source_dir(spark, data_dir, "monitoring", name)
     store.write_snapshot(df.withColumn("run_date", F.lit(run_date)), path, "run_date")
     schema = T.StructType(list(df.schema.fields) + [T.StructField("run_date", T.DateType())])
     back = spark.read.schema(schema).parquet(path)
@@ -558,7 +559,7 @@ def monthly_check_suites(spark: SparkSession, data_dir: str, run_date: str = DEF
     """All six check suites for a run date as one table, stored under the run date."""
     fr = Frames(spark, data_dir, run_date)
     out = _check_df(spark, _monthly_check_rows(fr, model))
-    return _store_by_run(spark, out, "check_suites", fr.run_date)
+    return _store_by_run(spark, out, "check_suites", fr.run_date, data_dir)
 
 
 def summarize_checks(checks: DataFrame) -> DataFrame:
@@ -589,16 +590,16 @@ def scheduled_monitoring(spark: SparkSession, data_dir: str, run_date: str = DEF
         dd = _dataset_drift(fr).select(F.lit("data_drift").alias("report"), "column", "psi", "drifted")
         lp = _label_psi(fr).select(F.lit("target_drift").alias("report"), "column", "psi", "drifted")
         out = dd.unionByName(lp)
-    return _store_by_run(spark, out, "scheduled_reports", fr.run_date)
+    return _store_by_run(spark, out, "scheduled_reports", fr.run_date, data_dir)
 
 
 def monitor_month(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN,
                   model: str = DEFAULT_REPORT_MODEL) -> DataFrame:
     """Full monthly monitoring: reports and check suites stored by run date; returns the summary."""
     fr = Frames(spark, data_dir, run_date)
-    _store_by_run(spark, _monthly_drift_report(fr, model), "drift_reports", fr.run_date)
+    _store_by_run(spark, _monthly_drift_report(fr, model), "drift_reports", fr.run_date, data_dir)
     checks = _store_by_run(spark, _check_df(spark, _monthly_check_rows(fr, model)), "check_suites",
-                           fr.run_date)
+                           fr.run_date, data_dir)
     return summarize_checks(checks)
 
 
@@ -609,7 +610,7 @@ def record_monitoring(spark: SparkSession, data_dir: str, runs=None) -> DataFram
     """Keep each run's reports and checks as a history partitioned by run date."""
     runs = runs or DEFAULT_RUNS
     t = Tables(spark, data_dir)
-    path = store.job_dir(spark, "monitoring", "history")
+    path = store.source_dir(spark, data_dir, "monitoring", "history")
     schema = None
     for run_date, model in runs:
         fr = Frames(spark, data_dir, run_date, tables=t)

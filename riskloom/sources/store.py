@@ -35,6 +35,13 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "riskloom", *parts)
 
 
+def source_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder under the shared folder for stores derived from one source folder."""
+    import hashlib
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return job_dir(spark, *parts, key)
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the shared folder."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
