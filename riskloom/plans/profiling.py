@@ -198,3 +198,68 @@ def approx_customers_by_month(spark: SparkSession, data_dir: str, rsd: float = 0
                  F.approx_count_distinct("Customer_ID", rsd).alias("customers"))
             .select("snapshot_date", "rows", "customers")
             .orderBy(F.col("snapshot_date").asc_nulls_last()))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the training table
+# and the profiles above; the tests compare the jobs with them.
+def _training_table_sql() -> str:
+    from riskloom.plans import loans
+    from riskloom.schema import (
+        AVG_FE_COLUMNS, BUCKET_FEATURES, CATEGORY_FEATURES, FINANCIAL_NUMERIC, OCCUPATION_FEATURES,
+    )
+    cols = (["a.Customer_ID", "a.Name", "a.SSN", "a.snapshot_date", "a.Age"]
+            + [f"a.{c}" for c in OCCUPATION_FEATURES] + [f"f.{c}" for c in FINANCIAL_NUMERIC]
+            + [f"e.{c}" for c in CATEGORY_FEATURES] + ["x.disposable_income", "x.DTI", "x.num_active_loans"]
+            + [f"x.{c}" for c in BUCKET_FEATURES] + [f"c.{c}" for c in AVG_FE_COLUMNS] + ["l.label"])
+    return f"""
+WITH attr AS ({loans.CLEAN_ATTRIBUTES_SQL}),
+fin AS ({loans.CLEAN_FINANCIALS_SQL}),
+enc AS ({loans.ENCODE_FINANCIAL_CATEGORIES_SQL}),
+feat AS ({loans.FINANCIAL_FEATURES_SQL}),
+clicks AS ({loans.PRE_LOAN_CLICK_MEANS_SQL}),
+lab AS (SELECT Customer_ID, snapshot_date AS label_date, max(label) AS label
+        FROM ({loans.LABEL_STORE_SQL}) GROUP BY Customer_ID, snapshot_date)
+SELECT {", ".join(cols)}
+FROM attr a
+JOIN fin f ON f.Customer_ID = a.Customer_ID AND f.snapshot_date = a.snapshot_date
+JOIN enc e ON e.Customer_ID = a.Customer_ID AND e.snapshot_date = a.snapshot_date
+JOIN feat x ON x.Customer_ID = a.Customer_ID AND x.snapshot_date = a.snapshot_date
+LEFT JOIN clicks c ON c.Customer_ID = a.Customer_ID
+JOIN lab l ON l.Customer_ID = a.Customer_ID AND l.label_date = CAST(a.snapshot_date + INTERVAL 6 MONTH AS DATE)
+"""
+
+
+TRAINING_TABLE_SQL = _training_table_sql()
+
+
+def _long_sql(cols: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", {i} AS o, CAST({c} AS DOUBLE) AS value FROM t" for i, c in enumerate(cols))
+
+
+DESCRIBE_COLUMNS_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), l AS ({_long_sql(NUMERIC_FEATURES)})
+SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM l GROUP BY "column", o ORDER BY o
+"""
+
+RULE_VIOLATIONS_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL})
+{" UNION ALL ".join(f"SELECT '{c}' AS \"column\", {lim} AS \"limit\", count(*) FILTER (WHERE {c} > {lim}) AS violations, count(*) FILTER (WHERE {c} > {lim}) / count(*) AS share FROM t" for c, lim in DOMAIN_LIMITS.items())}
+"""
+
+OUTLIERS_IQR_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), l AS ({_long_sql(CONTINUOUS_FEATURES)}),
+f AS (SELECT "column", quantile_cont(value, 0.25) - 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS lower,
+             quantile_cont(value, 0.75) + 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS upper
+      FROM l GROUP BY "column")
+SELECT l."column", f.lower, f.upper,
+       count(*) FILTER (WHERE value < f.lower OR value > f.upper) AS outliers,
+       count(*) FILTER (WHERE value < f.lower OR value > f.upper) / count(value) AS share,
+       min(value) FILTER (WHERE value < f.lower OR value > f.upper) AS min_outlier,
+       max(value) FILTER (WHERE value < f.lower OR value > f.upper) AS max_outlier
+FROM l JOIN f ON l."column" = f."column"
+GROUP BY l."column", f.lower, f.upper
+"""

@@ -32,3 +32,25 @@ def stratified_split(spark: SparkSession, data_dir: str, run_date: str = "2024-0
     return (S.stratified_split(pool.select("Customer_ID", "snapshot_date", "label"),
                                "label", test, seed)
             .select("Customer_ID", "snapshot_date", "label", "split"))
+
+
+# Reference SQL (DuckDB dialect) for the time split of run date 2024-07-01.
+def _temporal_split_sql() -> str:
+    from riskloom.plans.profiling import TRAINING_TABLE_SQL
+    return f"""
+WITH t AS ({TRAINING_TABLE_SQL})
+SELECT Customer_ID, snapshot_date, label,
+       CASE WHEN snapshot_date BETWEEN DATE '2023-05-01' AND DATE '2024-02-01' THEN 'train'
+            WHEN snapshot_date BETWEEN DATE '2024-03-01' AND DATE '2024-04-01' THEN 'test'
+            ELSE 'oot' END AS split
+FROM t WHERE snapshot_date BETWEEN DATE '2023-05-01' AND DATE '2024-06-01'
+"""
+
+
+TEMPORAL_SPLIT_SQL = _temporal_split_sql()
+
+SPLIT_SUMMARY_SQL = f"""
+WITH s AS ({TEMPORAL_SPLIT_SQL}), n AS (SELECT * FROM (VALUES ('train', 0), ('test', 1), ('oot', 2)) v(split, o))
+SELECT n.split, count(s.label) AS rows, round_even(avg(s.label), 2) AS default_rate
+FROM n LEFT JOIN s ON s.split = n.split GROUP BY n.split, n.o ORDER BY n.o
+"""
