@@ -12,24 +12,36 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import clean, features
-from riskloom.sources.tables import read_table
+from riskloom.sources import store
+from riskloom.sources.tables import read_table, table_path
 
 
 class Tables:
     """Lazily built layers over the raw tables of ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, mob: int = 6, dpd: int = 30):
+    def __init__(self, spark: SparkSession, data_dir: str, mob: int = 6, dpd: int = 30,
+                 materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.mob = mob
         self.dpd = dpd
+        self.materialize = materialize
+
+    def _stored(self, name: str, tables: list[str], build, partition: str | None = None) -> DataFrame:
+        """A layer stored once per version of its source files (see ``store.materialized``)."""
+        if not self.materialize:
+            return build()
+        return store.materialized(self.spark, f"{name}_m{self.mob}_d{self.dpd}",
+                                  [table_path(self.data_dir, t) for t in tables], build, partition)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return clean.clean_ledger(self.raw("loan_ledger"))
+        """Silver ledger, stored once per version of the raw ledger."""
+        return self._stored("silver_ledger", ["loan_ledger"],
+                            lambda: clean.clean_ledger(self.raw("loan_ledger")), "snapshot_date")
 
     @cached_property
     def attributes(self) -> DataFrame:
@@ -66,7 +78,10 @@ class Tables:
 
     @cached_property
     def training(self) -> DataFrame:
-        return features.training_table(self.feature_store, self.labels, self.mob)
+        """Training table, stored once per version of the four sources."""
+        return self._stored("training_table",
+                            ["loan_ledger", "customer_attributes", "customer_financials", "clickstream"],
+                            lambda: features.training_table(self.feature_store, self.labels, self.mob))
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -93,3 +93,45 @@ def scan_first_available(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the size and modification time of every file under ``paths`` (any Hadoop file system)."""
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1()
+    for p in sorted(paths):
+        jpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = jpath.getFileSystem(conf)
+        it = fs.listFiles(jpath, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        h.update("\n".join(sorted(entries)).encode())
+    return h.hexdigest()[:16]
+
+
+def materialized(spark: SparkSession, name: str, sources: list[str], build, partition: str | None = None):
+    """Read a derived table stored for exactly these source files, building it first if needed.
+
+    The table is written under the shared folder, keyed by a fingerprint of
+    the sources, into a fresh folder that is then renamed into place, so a
+    reader never sees a half-written table and changed sources get a new one.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = job_dir(spark, "materialized", name, source_fingerprint(spark, sources))
+    tpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = tpath.getFileSystem(conf)
+    df = build()
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")):
+        tmp = target + "-" + uuid.uuid4().hex
+        w = df.write.mode("overwrite")
+        if partition:
+            w = w.partitionBy(partition)
+        w.parquet(tmp)
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), tpath):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(tmp), True)
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
