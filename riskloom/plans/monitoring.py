@@ -50,6 +50,7 @@ class Frames:
                 .when((dcol >= F.lit(d)) & (dcol < F.lit(add_months(d, 1))), Dr.CUR))
         both = (self.t.training.withColumn("_side", side).filter(F.col("_side").isNotNull())
                 .select("_side", *FRAME_COLUMNS).checkpoint(eager=True))
+        self.both = both
         self.base = both.filter(F.col("_side") == Dr.BASE).drop("_side")
         self.cur = both.filter(F.col("_side") == Dr.CUR).drop("_side")
         counts = {r["_side"]: r["n"] for r in both.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -161,14 +162,8 @@ def _side_profiles(fr: Frames) -> dict:
 
 
 def _compute_side_profiles(fr: Frames) -> dict:
-    out = {}
-    for side, df in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur)):
-        c = fr.checked(df)
-        prof = K.frame_profile(c, FRAME_COLUMNS)
-        prof["dup_rows"] = K.duplicated_rows(c, FRAME_COLUMNS)
-        prof["dup_cols"] = K.duplicated_columns(c, FRAME_COLUMNS)
-        out[side] = prof
-    return out
+    checked = fr.both.withColumn("snapshot_date", F.unix_date("snapshot_date"))
+    return K.profile_sides(checked, FRAME_COLUMNS, [Dr.BASE, Dr.CUR])
 
 
 def _dataset_summary(fr: Frames, prof: dict) -> DataFrame:

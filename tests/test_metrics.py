@@ -92,3 +92,18 @@ def test_grid_and_draws():
     assert len(d) == 2 and d[0] != d[1] and all(c in g for c in d)
     assert d == models.draw_candidates(models.FOREST_GRID, 2, 42)
     assert list(itertools.islice(iter(g), 1))[0]["trees"] == 100
+
+
+def test_side_profiles_duplicates_and_constants(spark):
+    from riskloom.operators import checks
+    # made-up frame: b repeats a (NULLs equal), d repeats c, e differs; the last row repeats the first
+    rows = [("x", 1.0, 1.0, 0.0, 0.0, 1.0), ("x", 2.0, 2.0, 0.0, 0.0, 2.0), ("x", None, None, 0.0, 0.0, 3.0),
+            ("x", 1.0, 1.0, 0.0, 0.0, 1.0), ("y", 5.0, 6.0, 1.0, 1.0, 5.0)]
+    df = spark.createDataFrame(rows, "_side string, a double, b double, c double, d double, e double")
+    prof = checks.profile_sides(df, ["a", "b", "c", "d", "e"], ["x", "y", "z"])
+    x = prof["x"]
+    assert x["rows"] == 4 and x["dup_rows"] == 1 and x["dup_cols"] == 2
+    assert x["distinct"] == [2, 2, 1, 1, 3] and x["missing"] == [1, 1, 0, 0, 0]
+    assert x["top_rows"][0] == 2 and x["rows_missing"] == 1 and x["cells"] == 2
+    assert prof["y"]["dup_cols"] == 2 and prof["y"]["dup_rows"] == 0
+    assert prof["z"]["rows"] == 0 and prof["z"]["dup_cols"] == 0
