@@ -622,3 +622,53 @@ def record_monitoring(spark: SparkSession, data_dir: str, runs=None) -> DataFram
     return (hist.groupBy("run_date", "kind")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if("failed").alias("failed"))
             .orderBy("run_date", "kind"))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the two stability indexes.
+def _psi_sql(values: str, model_name_sql: str = "") -> str:
+    """PSI over a (side, value) relation with sides 'b' and 'c', bucketed as in this module."""
+    return f"""
+WITH v AS ({values}),
+st AS (SELECT count(DISTINCT value) FILTER (WHERE side = 'b') AS bd, min(value) AS mn, max(value) AS mx,
+              count(*) AS n, count(*) FILTER (WHERE side = 'b') AS br, count(*) FILTER (WHERE side = 'c') AS cr
+       FROM v),
+b AS (SELECT v.side, CASE WHEN st.bd <= 20 THEN v.value WHEN st.mx = st.mn THEN 0
+                          ELSE least(floor((v.value - st.mn) / ((st.mx - st.mn) / (ceil(log2(st.n)) + 1))),
+                                     ceil(log2(st.n))) END AS bucket
+      FROM v, st),
+c AS (SELECT bucket, count(*) FILTER (WHERE side = 'b') AS bc, count(*) FILTER (WHERE side = 'c') AS cc
+      FROM b GROUP BY bucket),
+sh AS (SELECT CASE WHEN bc = 0 THEN 0.0001 ELSE bc / st.br END AS bs,
+              CASE WHEN cc = 0 THEN 0.0001 ELSE cc / st.cr END AS cs FROM c, st),
+p AS (SELECT CASE WHEN (SELECT br FROM st) > 0 AND (SELECT cr FROM st) > 0
+                  THEN sum((cs - bs) * ln(cs / bs)) END AS psi FROM sh)
+SELECT {model_name_sql}
+       CAST(CASE WHEN st.bd <= 20 THEN (SELECT count(*) FROM c) WHEN st.mx = st.mn THEN 1
+                 ELSE ceil(log2(st.n)) + 1 END AS INTEGER) AS buckets,
+       st.br AS base_rows, st.cr AS cur_rows, p.psi
+FROM st, p
+"""
+
+
+def _label_psi_sql() -> str:
+    from riskloom.plans.profiling import TRAINING_TABLE_SQL
+    values = f"""
+SELECT CASE WHEN snapshot_date BETWEEN DATE '2023-04-01' AND DATE '2024-01-01' THEN 'b' ELSE 'c' END AS side,
+       CAST(label AS DOUBLE) AS value
+FROM ({TRAINING_TABLE_SQL})
+WHERE (snapshot_date BETWEEN DATE '2023-04-01' AND DATE '2024-01-01' OR snapshot_date = DATE '2024-06-01')
+  AND label IS NOT NULL"""
+    inner = _psi_sql(values)
+    return f"SELECT 'label' AS \"column\", base_rows, cur_rows, psi, coalesce(psi >= 0.1, false) AS drifted FROM ({inner})"
+
+
+LABEL_PSI_SQL = _label_psi_sql()
+
+SCORE_PSI_SQL = f"""
+SELECT model_name, buckets, base_rows, cur_rows, psi, coalesce(psi >= 0.3, false) AS drifted FROM ({_psi_sql(
+    "SELECT CASE WHEN data_type = 'training' THEN 'b' ELSE 'c' END AS side, model_predictions AS value "
+    "FROM (SELECT DISTINCT ON (Customer_ID, snapshot_date, model_name, data_type) * FROM model_scores) "
+    "WHERE model_name = 'boosted_model_2024_12_01' AND data_type IN ('training', 'current') "
+    "AND NOT isnan(model_predictions)",
+    "'boosted_model_2024_12_01' AS model_name,")})
+"""

@@ -141,3 +141,59 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
                      else F.lit(False)).alias("best"),
                     order.alias("_o"))
             .orderBy("model_name", "_o").drop("_o"))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the stored-score metrics.
+def _labelled_scores_sql() -> str:
+    from riskloom.plans.loans import LABEL_STORE_SQL
+    return f"""
+WITH lab AS (SELECT Customer_ID, snapshot_date AS label_date, max(label) AS label
+             FROM ({LABEL_STORE_SQL}) GROUP BY Customer_ID, snapshot_date),
+s AS (SELECT DISTINCT ON (Customer_ID, snapshot_date, model_name, data_type) * FROM model_scores)
+SELECT s.Customer_ID, s.snapshot_date, s.model_name, s.data_type, s.model_predictions AS score, lab.label
+FROM s JOIN lab ON lab.Customer_ID = s.Customer_ID
+               AND lab.label_date = CAST(s.snapshot_date + INTERVAL 6 MONTH AS DATE)
+"""
+
+
+LABELLED_SCORES_SQL = _labelled_scores_sql()
+
+AUC_GINI_SQL = f"""
+WITH t AS ({LABELLED_SCORES_SQL}),
+r AS (SELECT *, avg(rn) OVER (PARTITION BY model_name, data_type, score) AS rk
+      FROM (SELECT *, row_number() OVER (PARTITION BY model_name, data_type ORDER BY score) AS rn FROM t)),
+g AS (SELECT model_name, data_type, count(*) AS rows, sum(label) AS p, count(*) - sum(label) AS n,
+             sum(CASE WHEN label = 1 THEN rk ELSE 0 END) AS rsum
+      FROM r GROUP BY model_name, data_type)
+SELECT model_name, data_type, rows, CAST(p AS BIGINT) AS positives,
+       CASE WHEN p > 0 AND n > 0 THEN (rsum - p * (p + 1) / 2) / (p * n) END AS auc,
+       CASE WHEN p > 0 AND n > 0 THEN 2 * (rsum - p * (p + 1) / 2) / (p * n) - 1 END AS gini
+FROM g
+"""
+
+F1_ACCURACY_SQL = f"""
+WITH t AS ({LABELLED_SCORES_SQL}),
+c AS (SELECT model_name, data_type,
+             count(*) FILTER (WHERE score > 0.5 AND label = 1) AS tp,
+             count(*) FILTER (WHERE score > 0.5 AND label = 0) AS fp,
+             count(*) FILTER (WHERE score <= 0.5 AND label = 1) AS fn,
+             count(*) FILTER (WHERE score <= 0.5 AND label = 0) AS tn
+      FROM t GROUP BY model_name, data_type)
+SELECT model_name, data_type, tp, fp, fn, tn,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1,
+       (tp + tn) / (tp + fp + fn + tn) AS accuracy
+FROM c
+"""
+
+PRECISION_LIFT_AT_TOP_SQL = f"""
+WITH t AS ({LABELLED_SCORES_SQL}),
+q AS (SELECT model_name, data_type, quantile_cont(score, 0.9) AS threshold FROM t GROUP BY 1, 2),
+j AS (SELECT t.*, q.threshold FROM t JOIN q USING (model_name, data_type)),
+a AS (SELECT model_name, data_type, count(*) AS rows, count(*) FILTER (WHERE score >= threshold) AS top_rows,
+             any_value(threshold) AS threshold, avg(label) FILTER (WHERE score >= threshold) AS prec,
+             avg(label) AS base_rate
+      FROM j GROUP BY 1, 2)
+SELECT model_name, data_type, rows, top_rows, threshold, coalesce(prec, 0) AS precision, base_rate,
+       CASE WHEN top_rows = 0 THEN 1.0 WHEN base_rate = 0 THEN NULL ELSE coalesce(prec, 0) / base_rate END AS lift
+FROM a
+"""
