@@ -76,7 +76,7 @@ def estimator(kind: str, params: dict, n_train: int, seed: int = 88):
         return LogisticRegression(featuresCol="features", labelCol="label",
                                   regParam=1.0 / (float(params["C"]) * max(n_train, 1)),
                                   elasticNetParam=0.0, standardization=False, maxIter=1000,
-                                  tol=1e-10, fitIntercept=True)
+                                  tol=1e-8, fitIntercept=True)
     if kind == "forest":
         leaf = int(params.get("leaf", 1))
         split = int(params.get("split", 2))

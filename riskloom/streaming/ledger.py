@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import clean
-from riskloom.plans.pipelines import _STORED_LEDGER, lake_root, merge_ledger, stored_ledger_schema
+from riskloom.plans.monthly import _STORED_LEDGER, lake_root, merge_ledger, stored_ledger_schema
 from riskloom.schema import FE_COLUMNS, SILVER_LEDGER_COLUMNS
 from riskloom.sources.tables import RAW_SCHEMAS, table_path
 

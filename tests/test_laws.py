@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from riskloom.operators import clean
-from riskloom.plans import loans, pipelines
+from riskloom.plans import loans, monthly
 from riskloom.schema import SILVER_LEDGER_COLUMNS
 from riskloom.sources.tables import RAW_SCHEMAS, read_table
 from riskloom.streaming import ledger as streams
@@ -20,7 +20,7 @@ def _rows(df, cols):
 def test_upsert_equals_full_rebuild(spark, sf001):
     full = clean.clean_ledger(read_table(spark, sf001, "loan_ledger"))
     for cutoff in ("2024-07-01 00:00:00", "2023-03-01 00:00:00"):
-        merged = pipelines.upsert_silver_ledger(spark, sf001, cutoff)
+        merged = monthly.upsert_silver_ledger(spark, sf001, cutoff)
         assert _rows(merged, SILVER_LEDGER_COLUMNS) == _rows(full, SILVER_LEDGER_COLUMNS)
 
 
@@ -28,12 +28,12 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf001, tmp_path):
     raw = read_table(spark, sf001, "loan_ledger")
     path = str(tmp_path / "silver")
     t = F.to_timestamp(F.lit("2024-06-01 00:00:00"))
-    pipelines.init_ledger_store(spark, path, raw.filter(F.col("ingested_at") < t))
+    monthly.init_ledger_store(spark, path, raw.filter(F.col("ingested_at") < t))
     batch = raw.filter(F.col("ingested_at") >= t)
-    pipelines.merge_ledger(spark, path, batch)
-    schema = pipelines.stored_ledger_schema(spark)
+    monthly.merge_ledger(spark, path, batch)
+    schema = monthly.stored_ledger_schema(spark)
     once = _rows(spark.read.schema(schema).parquet(path), SILVER_LEDGER_COLUMNS)
-    pipelines.merge_ledger(spark, path, batch)
+    monthly.merge_ledger(spark, path, batch)
     twice = _rows(spark.read.schema(schema).parquet(path), SILVER_LEDGER_COLUMNS)
     assert once == twice
 
@@ -44,9 +44,9 @@ def test_late_older_row_never_replaces_newer(spark, tmp_path):
     newer = ("L1", "C1", "2023-01-01", 10, 1, 100.0, 10.0, 10.0, 0.0, 90.0, d, dt.datetime(2024, 2, 1))
     older = ("L1", "C1", "2023-01-01", 10, 1, 100.0, 10.0, 0.0, 10.0, 90.0, d, dt.datetime(2024, 1, 5))
     path = str(tmp_path / "silver")
-    pipelines.init_ledger_store(spark, path, spark.createDataFrame([newer], RAW_SCHEMAS["loan_ledger"]))
-    pipelines.merge_ledger(spark, path, spark.createDataFrame([older], RAW_SCHEMAS["loan_ledger"]))
-    r = spark.read.schema(pipelines.stored_ledger_schema(spark)).parquet(path).first()
+    monthly.init_ledger_store(spark, path, spark.createDataFrame([newer], RAW_SCHEMAS["loan_ledger"]))
+    monthly.merge_ledger(spark, path, spark.createDataFrame([older], RAW_SCHEMAS["loan_ledger"]))
+    r = spark.read.schema(monthly.stored_ledger_schema(spark)).parquet(path).first()
     assert r["overdue_amt"] == 0.0 and r["paid_amt"] == 10.0
 
 
@@ -77,10 +77,10 @@ def test_stream_click_means_match_batch(spark, sf001):
 
 
 def test_process_month_rerun_is_idempotent(spark, sf001):
-    a = _rows(pipelines.process_month(spark, sf001, "2024-02-01"), ["source", "layer", "row_count"])
-    b = _rows(pipelines.process_month(spark, sf001, "2024-02-01"), ["source", "layer", "row_count"])
+    a = _rows(monthly.process_month(spark, sf001, "2024-02-01"), ["source", "layer", "row_count"])
+    b = _rows(monthly.process_month(spark, sf001, "2024-02-01"), ["source", "layer", "row_count"])
     assert a == b
     silver = {r[0]: r[2] for r in a if r[1] == "silver"}
     ledger = clean.clean_ledger(read_table(spark, sf001, "loan_ledger"))
     assert silver["lms"] == ledger.filter(F.col("snapshot_date") == dt.date(2024, 2, 1)).count()
-    assert os.path.isdir(pipelines.lake_root(spark, sf001))
+    assert os.path.isdir(monthly.lake_root(spark, sf001))
