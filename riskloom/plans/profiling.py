@@ -14,7 +14,8 @@ from riskloom.operators import correlation as R
 from riskloom.operators import profile as P
 from riskloom.plans.gold import Tables
 from riskloom.schema import (
-    CONTINUOUS_FEATURES, DERIVED_NUMERIC, AVG_FE_COLUMNS, DISCRETE_FEATURES, NUMERIC_FEATURES,
+    AVG_FE_COLUMNS, CONTINUOUS_FEATURES, DERIVED_NUMERIC, DISCRETE_FEATURES, FEATURE_STORE_IDS, FEATURES,
+    NUMERIC_FEATURES,
 )
 from riskloom.sources import store
 
@@ -263,3 +264,113 @@ SELECT l."column", f.lower, f.upper,
 FROM l JOIN f ON l."column" = f."column"
 GROUP BY l."column", f.lower, f.upper
 """
+
+
+def _rid_long_sql(cols: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT rid, '{c}' AS col, {i} AS o, CAST({c} AS DOUBLE) AS v FROM r" for i, c in enumerate(cols))
+
+
+_NAMES_SQL = " UNION ALL ".join(f"SELECT '{c}' AS col, {i} AS o" for i, c in enumerate(NUMERIC_FEATURES))
+
+CORRELATION_MATRIX_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), r AS (SELECT row_number() OVER () AS rid, * FROM t),
+l AS ({_rid_long_sql(NUMERIC_FEATURES)}),
+p AS (SELECT a.col AS col_a, b.col AS col_b, a.v AS x, b.v AS y
+      FROM l a JOIN l b ON a.rid = b.rid WHERE a.v IS NOT NULL AND b.v IS NOT NULL),
+s AS (SELECT col_a, col_b, count(*) AS n, corr(x, y) AS c,
+             max(x) > min(x) AND max(y) > min(y) AS varies FROM p GROUP BY col_a, col_b),
+names AS ({_NAMES_SQL})
+SELECT na.col AS col_a, nb.col AS col_b, coalesce(s.n, 0) AS n,
+       CASE WHEN s.n >= 2 AND s.varies THEN greatest(-1.0, least(1.0, s.c)) END AS r
+FROM names na CROSS JOIN names nb LEFT JOIN s ON s.col_a = na.col AND s.col_b = nb.col
+"""
+
+_TRAINING_COLUMNS = FEATURE_STORE_IDS + FEATURES + ["label"]
+
+MISSING_COUNTS_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}),
+m AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS col, count(*) FILTER (WHERE CAST({c} AS VARCHAR) IS NULL OR lower(CAST({c} AS VARCHAR)) = 'nan') AS missing, count(*) AS n FROM t"
+    for c in _TRAINING_COLUMNS)})
+SELECT col AS "column", missing, missing / n AS share,
+       CAST(row_number() OVER (ORDER BY missing DESC, col) AS INTEGER) AS position
+FROM m
+"""
+
+VALUE_COUNTS_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), r AS (SELECT row_number() OVER () AS rid, * FROM t),
+l AS ({_rid_long_sql(DISCRETE_FEATURES)}),
+f AS (SELECT col, v, count(*) AS rows FROM l WHERE v IS NOT NULL GROUP BY col, v),
+k AS (SELECT *, row_number() OVER (PARTITION BY col ORDER BY rows DESC, v) AS rf,
+                row_number() OVER (PARTITION BY col ORDER BY v) AS rs FROM f)
+SELECT col AS "column", 'frequent' AS kind, CAST(rf AS INTEGER) AS rank, v AS value, rows FROM k WHERE rf <= 20
+UNION ALL
+SELECT col, 'smallest', CAST(rs AS INTEGER), v, rows FROM k WHERE rs <= 10
+"""
+
+OUTLIERS_ZSCORE_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), r AS (SELECT row_number() OVER () AS rid, * FROM t),
+l AS ({_rid_long_sql(CONTINUOUS_FEATURES)}),
+s AS (SELECT col, avg(v) AS m, stddev_pop(v) AS sp, stddev_samp(v) AS ss FROM l GROUP BY col),
+j AS (SELECT l.col, l.v, s.m, s.sp, s.ss,
+             (s.sp > 0 AND abs(l.v - s.m) / s.sp > 3) AS out FROM l JOIN s ON l.col = s.col)
+SELECT col AS "column", any_value(m - 3 * ss) AS lower, any_value(m + 3 * ss) AS upper,
+       count(*) FILTER (WHERE out) AS outliers, count(*) FILTER (WHERE out) / count(v) AS share,
+       min(v) FILTER (WHERE out) AS min_outlier, max(v) FILTER (WHERE out) AS max_outlier
+FROM j GROUP BY col
+"""
+
+OUTLIERS_MAD_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), r AS (SELECT row_number() OVER () AS rid, * FROM t),
+l AS ({_rid_long_sql(DISCRETE_FEATURES)}),
+m AS (SELECT col, quantile_cont(v, 0.5) AS median FROM l GROUP BY col),
+d AS (SELECT l.col, m.median, quantile_cont(abs(l.v - m.median), 0.5) AS mad
+      FROM l JOIN m ON l.col = m.col GROUP BY l.col, m.median),
+j AS (SELECT l.col, l.v, d.median, d.mad FROM l JOIN d ON l.col = d.col)
+SELECT col AS "column", any_value(median) AS median, any_value(mad) AS mad,
+       count(*) FILTER (WHERE mad <> 0 AND abs(0.6745 * (v - median) / mad) > 3.5) AS outliers,
+       count(*) FILTER (WHERE mad <> 0 AND abs(0.6745 * (v - median) / mad) > 3.5) / count(v) AS share
+FROM j GROUP BY col
+"""
+
+RARE_VALUES_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), r AS (SELECT row_number() OVER () AS rid, * FROM t),
+l AS ({_rid_long_sql(DISCRETE_FEATURES)}),
+f AS (SELECT col, v, count(*) AS rows FROM l WHERE v IS NOT NULL GROUP BY col, v),
+c AS (SELECT col, sum(rows) AS n, count(*) AS "distinct", min(v) AS mn, max(v) AS mx FROM f GROUP BY col),
+m AS (SELECT col, quantile_cont(v, 0.5) AS median FROM l GROUP BY col)
+SELECT f.col AS "column", f.v AS value, f.rows, c."distinct", c.mn AS min, c.mx AS max, m.median
+FROM f JOIN c ON f.col = c.col JOIN m ON f.col = m.col
+WHERE f.rows < 0.01 * c.n
+"""
+
+SHAPE_STATS_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), r AS (SELECT row_number() OVER () AS rid, * FROM t),
+l AS ({_rid_long_sql(SHAPE_COLUMNS)}),
+q AS (SELECT col, avg(v) AS mu, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3,
+             max(v) > min(v) AS varies FROM l GROUP BY col),
+j AS (SELECT l.col, l.v, q.mu, q.varies, q.q1 - 1.5 * (q.q3 - q.q1) AS lo, q.q3 + 1.5 * (q.q3 - q.q1) AS hi
+      FROM l JOIN q ON l.col = q.col),
+a AS (SELECT col, count(*) FILTER (WHERE v < lo OR v > hi) AS outliers, count(v) AS n,
+             avg(power(v - mu, 2)) AS m2, avg(power(v - mu, 3)) AS m3, avg(power(v - mu, 4)) AS m4,
+             any_value(varies) AS varies
+      FROM j GROUP BY col)
+SELECT col AS "column", outliers, outliers / n AS share,
+       CASE WHEN varies AND m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness,
+       CASE WHEN varies AND m2 > 0 THEN m4 / power(m2, 2) - 3 END AS kurtosis
+FROM a
+"""
+
+FEATURE_HISTOGRAM_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}),
+v AS (SELECT CAST(Outstanding_Debt AS DOUBLE) AS x FROM t WHERE Outstanding_Debt IS NOT NULL),
+s AS (SELECT min(x) AS a, max(x) AS b, (max(x) - min(x)) / 50 AS w, quantile_cont(x, 0.25) AS p25,
+             quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75 FROM v),
+c AS (SELECT CASE WHEN s.b = s.a THEN 1 ELSE least(CAST(floor((x - s.a) / s.w) AS INTEGER) + 1, 50) END AS bin,
+             count(*) AS rows FROM v, s GROUP BY 1),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51))
+SELECT bins.bin, s.a + (bins.bin - 1) * s.w AS lower, s.a + bins.bin * s.w AS upper,
+       coalesce(c.rows, 0) AS rows, s.p25, s.p50, s.p75
+FROM bins CROSS JOIN s LEFT JOIN c ON c.bin = bins.bin
+"""
