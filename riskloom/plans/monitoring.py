@@ -672,3 +672,42 @@ SELECT model_name, buckets, base_rows, cur_rows, psi, coalesce(psi >= 0.3, false
     "AND NOT isnan(model_predictions)",
     "'boosted_model_2024_12_01' AS model_name,")})
 """
+
+
+def _dataset_drift_sql() -> str:
+    from riskloom.plans.profiling import TRAINING_TABLE_SQL
+    longs = " UNION ALL ".join(
+        f"SELECT '{c}' AS col, {i} AS o, side, CAST({c} AS DOUBLE) AS value FROM f" for i, c in enumerate(MONITORED_FEATURES))
+    names = " UNION ALL ".join(f"SELECT '{c}' AS col, {i} AS o" for i, c in enumerate(MONITORED_FEATURES))
+    k = len(MONITORED_FEATURES)
+    return f"""
+WITH t AS ({TRAINING_TABLE_SQL}),
+f AS (SELECT *, CASE WHEN snapshot_date BETWEEN DATE '2023-04-01' AND DATE '2024-01-01' THEN 'b' ELSE 'c' END AS side
+      FROM t WHERE snapshot_date BETWEEN DATE '2023-04-01' AND DATE '2024-01-01' OR snapshot_date = DATE '2024-06-01'),
+v AS (SELECT * FROM ({longs}) WHERE value IS NOT NULL AND NOT isnan(value)),
+st AS (SELECT col, count(DISTINCT value) FILTER (WHERE side = 'b') AS bd, min(value) AS mn, max(value) AS mx,
+              count(*) AS n, count(*) FILTER (WHERE side = 'b') AS br, count(*) FILTER (WHERE side = 'c') AS cr
+       FROM v GROUP BY col),
+b AS (SELECT v.col, v.side, CASE WHEN st.bd <= 20 THEN v.value WHEN st.mx = st.mn THEN 0
+                                 ELSE least(floor((v.value - st.mn) / ((st.mx - st.mn) / (ceil(log2(st.n)) + 1))),
+                                            ceil(log2(st.n))) END AS bucket
+      FROM v JOIN st ON v.col = st.col),
+c AS (SELECT col, bucket, count(*) FILTER (WHERE side = 'b') AS bc, count(*) FILTER (WHERE side = 'c') AS cc
+      FROM b GROUP BY col, bucket),
+sh AS (SELECT c.col, CASE WHEN bc = 0 THEN 0.0001 ELSE bc / st.br END AS bs,
+              CASE WHEN cc = 0 THEN 0.0001 ELSE cc / st.cr END AS cs FROM c JOIN st ON c.col = st.col),
+p AS (SELECT col, sum((cs - bs) * ln(cs / bs)) AS psi FROM sh GROUP BY col),
+names AS ({names}),
+r AS (SELECT names.col, CASE WHEN st.bd > 20 THEN 'binned' ELSE 'categorical' END AS method,
+             CASE WHEN st.br > 0 AND st.cr > 0 THEN p.psi END AS psi
+      FROM names LEFT JOIN st ON st.col = names.col LEFT JOIN p ON p.col = names.col),
+d AS (SELECT *, coalesce(psi >= 0.3, false) AS drifted FROM r)
+SELECT col AS "column", method, psi, drifted,
+       CAST(sum(CAST(drifted AS INTEGER)) OVER () AS INTEGER) AS drifted_columns,
+       sum(CAST(drifted AS INTEGER)) OVER () / {k} AS drifted_share,
+       sum(CAST(drifted AS INTEGER)) OVER () / {k} >= 0.5 AS dataset_drifted
+FROM d
+"""
+
+
+DATASET_DRIFT_SQL = _dataset_drift_sql()

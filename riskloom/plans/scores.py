@@ -197,3 +197,69 @@ SELECT model_name, data_type, rows, top_rows, threshold, coalesce(prec, 0) AS pr
        CASE WHEN top_rows = 0 THEN 1.0 WHEN base_rate = 0 THEN NULL ELSE coalesce(prec, 0) / base_rate END AS lift
 FROM a
 """
+
+_SPLIT_SCORES_SQL = f"""
+WITH t AS ({LABELLED_SCORES_SQL}),
+d AS (SELECT *, CAST(strptime(regexp_extract(model_name, '(\\d{{4}}_\\d{{2}}_\\d{{2}})$', 1), '%Y_%m_%d') AS DATE) AS rd
+      FROM t)
+SELECT *, CASE WHEN data_type = 'training' AND snapshot_date BETWEEN CAST(rd - INTERVAL 14 MONTH AS DATE)
+                                                               AND CAST(rd - INTERVAL 5 MONTH AS DATE) THEN 'train'
+               WHEN data_type = 'training' AND snapshot_date BETWEEN CAST(rd - INTERVAL 4 MONTH AS DATE)
+                                                               AND CAST(rd - INTERVAL 3 MONTH AS DATE) THEN 'test'
+               WHEN data_type = 'current' THEN 'current' END AS split
+FROM d
+"""
+
+_SPLIT_AUC_SQL = f"""
+WITH t AS (SELECT * FROM ({_SPLIT_SCORES_SQL}) WHERE split IS NOT NULL),
+r AS (SELECT *, avg(rn) OVER (PARTITION BY model_name, split, score) AS rk
+      FROM (SELECT *, row_number() OVER (PARTITION BY model_name, split ORDER BY score) AS rn FROM t)),
+g AS (SELECT model_name, split, count(*) AS rows, sum(label) AS p, count(*) - sum(label) AS n,
+             sum(CASE WHEN label = 1 THEN rk ELSE 0 END) AS rsum FROM r GROUP BY model_name, split)
+SELECT model_name, split, rows, CASE WHEN p > 0 AND n > 0 THEN (rsum - p * (p + 1) / 2) / (p * n) END AS auc FROM g
+"""
+
+EVALUATE_SCORES_SQL = f"""
+WITH t AS (SELECT * FROM ({_SPLIT_SCORES_SQL}) WHERE split IS NOT NULL),
+a AS ({_SPLIT_AUC_SQL}),
+c AS (SELECT model_name, split,
+             count(*) FILTER (WHERE score > 0.5 AND label = 1) AS tp, count(*) FILTER (WHERE score > 0.5 AND label = 0) AS fp,
+             count(*) FILTER (WHERE score <= 0.5 AND label = 1) AS fn, count(*) FILTER (WHERE score <= 0.5 AND label = 0) AS tn
+      FROM t GROUP BY 1, 2),
+q AS (SELECT model_name, split, quantile_cont(score, 0.9) AS thr, avg(label) AS base FROM t GROUP BY 1, 2),
+p AS (SELECT t.model_name, t.split, count(*) FILTER (WHERE t.score >= q.thr) AS top,
+             coalesce(avg(t.label) FILTER (WHERE t.score >= q.thr), 0) AS prec, any_value(q.base) AS base
+      FROM t JOIN q ON t.model_name = q.model_name AND t.split = q.split GROUP BY 1, 2)
+SELECT a.model_name, a.split, a.rows, round_even(a.auc, 4) AS auc, round_even(2 * a.auc - 1, 4) AS gini,
+       round_even(CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END, 4) AS f1,
+       round_even((tp + tn) / (tp + fp + fn + tn), 4) AS accuracy, round_even(p.prec, 4) AS precision_at_10,
+       round_even(CASE WHEN p.top = 0 THEN 1.0 WHEN p.base = 0 THEN NULL ELSE p.prec / p.base END, 2) AS lift_at_10
+FROM a JOIN c ON a.model_name = c.model_name AND a.split = c.split
+       JOIN p ON a.model_name = p.model_name AND a.split = p.split
+"""
+
+PERFORMANCE_STABILITY_SQL = f"""
+WITH a AS ({_SPLIT_AUC_SQL}),
+w AS (SELECT model_name, max(auc) FILTER (WHERE split = 'train') AS tr, max(auc) FILTER (WHERE split = 'test') AS te,
+             max(auc) FILTER (WHERE split = 'current') AS cu FROM a GROUP BY model_name),
+d AS (SELECT model_name, tr, te, cu, 100 * (tr - te) / tr AS dtt, 100 * (te - cu) / te AS dtc, 100 * (tr - cu) / tr AS dtr
+      FROM w WHERE tr IS NOT NULL AND te IS NOT NULL AND cu IS NOT NULL)
+SELECT model_name, tr AS auc_train, te AS auc_test, cu AS auc_current, dtt AS drop_train_test,
+       dtc AS drop_test_current, dtr AS drop_train_current,
+       CASE WHEN dtt > 5 THEN 'overfit' WHEN dtt < 1 THEN 'good' ELSE 'moderate' END AS fit,
+       CASE WHEN dtc > 10 THEN 'degraded' WHEN dtc < 5 THEN 'stable' ELSE 'moderate' END AS stability,
+       tr - te > 0.05 AS overfit_gap, te - cu > 0.1 AS unstable_gap, cu < 0.65 AS weak
+FROM d
+"""
+
+COMPARE_MODELS_SQL = f"""
+WITH a AS ({_SPLIT_AUC_SQL}),
+m AS (SELECT model_name, max(auc) FILTER (WHERE split = 'train') AS tr, max(auc) FILTER (WHERE split = 'current') AS cu
+      FROM a GROUP BY model_name),
+b AS (SELECT model_name FROM m WHERE cu IS NOT NULL ORDER BY cu DESC, model_name LIMIT 1)
+SELECT a.model_name, a.split, a.auc, 2 * a.auc - 1 AS gini, m.tr - m.cu AS degradation,
+       CASE WHEN m.tr - m.cu IS NULL THEN NULL WHEN m.tr - m.cu < 0.05 THEN 'EXCELLENT'
+            WHEN m.tr - m.cu < 0.1 THEN 'GOOD' ELSE 'POOR' END AS grade,
+       a.model_name IN (SELECT model_name FROM b) AS best
+FROM a JOIN m ON a.model_name = m.model_name
+"""
