@@ -711,3 +711,57 @@ FROM d
 
 
 DATASET_DRIFT_SQL = _dataset_drift_sql()
+
+
+def _frames_sql() -> str:
+    from riskloom.plans.profiling import TRAINING_TABLE_SQL
+    return f"""
+SELECT *, CASE WHEN snapshot_date BETWEEN DATE '2023-04-01' AND DATE '2024-01-01' THEN 'baseline' ELSE 'current' END AS side
+FROM ({TRAINING_TABLE_SQL})
+WHERE snapshot_date BETWEEN DATE '2023-04-01' AND DATE '2024-01-01' OR snapshot_date = DATE '2024-06-01'
+"""
+
+
+def _column_quantiles_sql() -> str:
+    parts = []
+    for col, src, value, qs in (("label", "f", "CAST(label AS DOUBLE)", (0.25, 0.5, 0.75)),
+                                ("model_predictions", "s", "model_predictions", (0.05, 0.95))):
+        for side in (Dr.BASE, Dr.CUR):
+            for q in qs:
+                parts.append(f"SELECT '{col}' AS \"column\", '{side}' AS side, {q} AS quantile, "
+                             f"(SELECT quantile_cont({value}, {q}) FROM {src} WHERE side = '{side}') AS value")
+    return f"""
+WITH f AS ({_frames_sql()}),
+s AS (SELECT CASE WHEN data_type = 'training' THEN 'baseline' ELSE 'current' END AS side, model_predictions
+      FROM (SELECT DISTINCT ON (Customer_ID, snapshot_date, model_name, data_type) * FROM model_scores)
+      WHERE model_name = 'boosted_model_2024_12_01' AND data_type IN ('training', 'current'))
+{" UNION ALL ".join(parts)}
+"""
+
+
+COLUMN_QUANTILES_SQL = _column_quantiles_sql()
+
+
+def _missing_summary_sql() -> str:
+    cols = FRAME_COLUMNS
+    miss = " + ".join(
+        f"CAST((CAST({c} AS VARCHAR) IS NULL OR lower(CAST({c} AS VARCHAR)) = 'nan') AS INTEGER)" for c in cols)
+    per_col = ", ".join(
+        f"max(CAST((CAST({c} AS VARCHAR) IS NULL OR lower(CAST({c} AS VARCHAR)) = 'nan') AS INTEGER)) AS m_{i}"
+        for i, c in enumerate(cols))
+    k = len(cols)
+    cols_with = " + ".join(f"coalesce(m_{i}, 0)" for i in range(k))
+    return f"""
+WITH f AS ({_frames_sql()}),
+r AS (SELECT side, {miss} AS missing, * FROM f),
+a AS (SELECT side, count(*) AS n, sum(missing) AS cells, count(*) FILTER (WHERE missing > 0) AS rows_missing,
+             {per_col}
+      FROM r GROUP BY side)
+SELECT side, CAST(cells AS BIGINT) AS missing_cells, cells / (n * {k}) AS cell_share,
+       rows_missing AS rows_with_missing, rows_missing / n AS row_share,
+       CAST({cols_with} AS INTEGER) AS columns_with_missing, ({cols_with}) / {k} AS column_share
+FROM a
+"""
+
+
+MISSING_SUMMARY_SQL = _missing_summary_sql()
