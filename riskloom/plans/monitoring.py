@@ -765,3 +765,97 @@ FROM a
 
 
 MISSING_SUMMARY_SQL = _missing_summary_sql()
+
+
+def _status(value: str, lower: str, upper: str) -> str:
+    return (f"CASE WHEN {value} IS NOT NULL AND ({lower} IS NULL OR {lower} <= {value}) "
+            f"AND ({upper} IS NULL OR {value} <= {upper}) THEN 'SUCCESS' ELSE 'FAIL' END")
+
+
+CHECK_SHAPE_SQL = f"""
+WITH f AS ({_frames_sql()}),
+b AS (SELECT count(*) AS n, count(DISTINCT snapshot_date) AS months FROM f WHERE side = 'baseline'),
+c AS (SELECT count(*) AS n FROM f WHERE side = 'current'),
+r AS (SELECT 'columns' AS "check", {len(FRAME_COLUMNS)}.0 AS value, {len(FRAME_COLUMNS)}.0 AS lower,
+             {len(FRAME_COLUMNS)}.0 AS upper
+      UNION ALL
+      SELECT 'rows', CAST(c.n AS DOUBLE), 0.9 * b.n / b.months, 1.1 * b.n / b.months FROM b, c)
+SELECT 'stability' AS suite, "check", CAST(NULL AS VARCHAR) AS "column", value, lower, upper,
+       {_status("value", "lower", "upper")} AS status
+FROM r
+"""
+
+CHECK_MISSING_SQL = f"""
+WITH m AS ({MISSING_SUMMARY_SQL}),
+b AS (SELECT * FROM m WHERE side = 'baseline'), c AS (SELECT * FROM m WHERE side = 'current'),
+r AS (SELECT 'missing_cells' AS "check", coalesce((SELECT cell_share FROM c), 0) AS value,
+             1.1 * coalesce((SELECT cell_share FROM b), 0) AS upper
+      UNION ALL
+      SELECT 'rows_with_missing', coalesce((SELECT row_share FROM c), 0), 1.1 * coalesce((SELECT row_share FROM b), 0))
+SELECT 'stability' AS suite, "check", CAST(NULL AS VARCHAR) AS "column", value, CAST(NULL AS DOUBLE) AS lower,
+       upper, {_status("value", "NULL", "upper")} AS status
+FROM r
+"""
+
+CHECK_DRIFT_SQL = f"""
+SELECT 'target_drift' AS suite, 'drift' AS "check", 'label' AS "column", psi AS value,
+       CAST(NULL AS DOUBLE) AS lower, 0.2 AS upper,
+       CASE WHEN psi IS NOT NULL AND psi < 0.2 THEN 'SUCCESS' ELSE 'FAIL' END AS status
+FROM ({LABEL_PSI_SQL})
+UNION ALL
+SELECT 'prediction_drift', 'drift', 'model_predictions', psi, NULL, 0.2,
+       CASE WHEN psi IS NOT NULL AND psi < 0.2 THEN 'SUCCESS' ELSE 'FAIL' END
+FROM ({SCORE_PSI_SQL})
+"""
+
+CHECK_DRIFT_SHARE_SQL = f"""
+SELECT 'data_drift' AS suite, 'drift_share' AS "check", CAST(NULL AS VARCHAR) AS "column",
+       any_value(drifted_share) AS value, CAST(NULL AS DOUBLE) AS lower, 0.3 AS upper,
+       CASE WHEN any_value(drifted_share) <= 0.3 THEN 'SUCCESS' ELSE 'FAIL' END AS status
+FROM ({DATASET_DRIFT_SQL})
+"""
+
+CHECK_STATISTIC_SQL = f"""
+WITH f AS ({_frames_sql()}),
+s AS (SELECT CASE WHEN data_type = 'training' THEN 'baseline' ELSE 'current' END AS side, model_predictions AS v
+      FROM (SELECT DISTINCT ON (Customer_ID, snapshot_date, model_name, data_type) * FROM model_scores)
+      WHERE model_name = 'boosted_model_2024_12_01' AND data_type IN ('training', 'current')),
+lb AS (SELECT avg(label) AS m, stddev_samp(label) AS sd FROM f WHERE side = 'baseline'),
+lc AS (SELECT avg(label) AS m FROM f WHERE side = 'current'),
+sb AS (SELECT avg(v) AS m, stddev_samp(v) AS sd, quantile_cont(v, 0.05) AS p05, quantile_cont(v, 0.95) AS p95
+       FROM s WHERE side = 'baseline'),
+sc AS (SELECT avg(v) AS m, stddev_samp(v) AS sd, quantile_cont(v, 0.05) AS p05, quantile_cont(v, 0.95) AS p95
+       FROM s WHERE side = 'current'),
+r AS (SELECT 'target_drift' AS suite, 'mean' AS "check", 'label' AS "column", lc.m AS value,
+             lb.m - 2 * lb.sd AS lower, lb.m + 2 * lb.sd AS upper FROM lb, lc
+      UNION ALL SELECT 'prediction_drift', 'mean', 'model_predictions', sc.m, sb.m - 2 * sb.sd, sb.m + 2 * sb.sd
+      FROM sb, sc
+      UNION ALL SELECT 'prediction_drift', 'std', 'model_predictions', sc.sd, 0.9 * sb.sd, 1.1 * sb.sd FROM sb, sc
+      UNION ALL SELECT 'prediction_drift', 'p05', 'model_predictions', sc.p05, 0.9 * sb.p05, 1.1 * sb.p05 FROM sb, sc
+      UNION ALL SELECT 'prediction_drift', 'p95', 'model_predictions', sc.p95, 0.9 * sb.p95, 1.1 * sb.p95 FROM sb, sc)
+SELECT suite, "check", "column", value, lower, upper,
+       CASE WHEN value IS NOT NULL AND lower IS NOT NULL AND upper IS NOT NULL AND lower <= value AND value <= upper
+            THEN 'SUCCESS' ELSE 'FAIL' END AS status
+FROM r
+"""
+
+
+def _target_correlation_sql() -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT side, '{c}' AS col, {i} AS o, CAST({c} AS DOUBLE) AS x, CAST(label AS DOUBLE) AS y FROM f"
+        for i, c in enumerate(MONITORED_FEATURES))
+    return f"""
+WITH f AS ({_frames_sql()}),
+l AS (SELECT * FROM ({longs}) WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL),
+c AS (SELECT side, col, CASE WHEN count(*) >= 2 AND max(x) > min(x) AND max(y) > min(y)
+                             THEN greatest(-1.0, least(1.0, corr(x, y))) END AS r
+      FROM l GROUP BY side, col),
+j AS (SELECT b.col, b.r AS br, c2.r AS cr FROM c b JOIN c c2 ON b.col = c2.col
+      WHERE b.side = 'baseline' AND c2.side = 'current' AND b.r IS NOT NULL AND c2.r IS NOT NULL)
+SELECT 'target_drift' AS suite, 'target_correlation' AS "check", col AS "column", cr AS value,
+       br - 0.25 AS lower, br + 0.25 AS upper, {_status("cr", "br - 0.25", "br + 0.25")} AS status
+FROM j
+"""
+
+
+CHECK_TARGET_CORRELATION_SQL = _target_correlation_sql()
