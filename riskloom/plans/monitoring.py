@@ -859,3 +859,42 @@ FROM j
 
 
 CHECK_TARGET_CORRELATION_SQL = _target_correlation_sql()
+
+
+def _column_summary_sql() -> str:
+    cols = MONITORED_FEATURES + ["label"]
+    longs = " UNION ALL ".join(
+        f"SELECT side, '{c}' AS col, {i} AS o, "
+        f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS v FROM f"
+        for i, c in enumerate(cols))
+    return f"""
+WITH f AS ({_frames_sql()}),
+l AS ({longs}),
+s AS (SELECT side, col, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS missing,
+             count(DISTINCT v) AS "distinct", avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+             quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+             max(v) AS max
+      FROM l GROUP BY side, col),
+fr AS (SELECT side, col, v, count(*) AS n FROM l WHERE v IS NOT NULL GROUP BY side, col, v),
+top AS (SELECT side, col, v AS most_common, n AS most_common_rows
+        FROM (SELECT *, row_number() OVER (PARTITION BY side, col ORDER BY n DESC, v) AS rk FROM fr) WHERE rk = 1)
+SELECT s.side, s.col AS "column", s.rows, s.missing, s."distinct", s.mean, s.std, s.min, s.p25, s.p50, s.p75, s.max,
+       top.most_common, top.most_common_rows
+FROM s LEFT JOIN top ON top.side = s.side AND top.col = s.col
+"""
+
+
+COLUMN_SUMMARY_SQL = _column_summary_sql()
+
+COLUMN_DISTRIBUTION_SQL = f"""
+WITH f AS ({_frames_sql()}),
+v AS (SELECT side, CAST(label AS DOUBLE) AS value FROM f WHERE label IS NOT NULL),
+n AS (SELECT side, count(*) AS total FROM v GROUP BY side),
+k AS (SELECT value, CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS bucket FROM (SELECT DISTINCT value FROM v)),
+sides AS (SELECT * FROM (VALUES ('baseline'), ('current')) s(side)),
+c AS (SELECT side, value, count(*) AS rows FROM v GROUP BY side, value)
+SELECT sides.side, k.bucket, k.value AS lower, k.value AS upper, coalesce(c.rows, 0) AS rows,
+       coalesce(c.rows, 0) / n.total AS share
+FROM sides CROSS JOIN k LEFT JOIN c ON c.side = sides.side AND c.value = k.value
+LEFT JOIN n ON n.side = sides.side
+"""
