@@ -489,3 +489,91 @@ def score_backfill(spark: SparkSession, data_dir: str, start: str = "2023-01-01"
     stored = _write_scores(spark, data_dir, scores, _d(model_run_date), "backfill_predictions")
     return stored.filter(F.col("data_type") == "training").select(*KEYS, "model_name", "model_predictions",
                                                                   "data_type")
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the preprocessing fit of run date 2024-07-01.
+def _fit_chain(c: str, r: PP.Recipe) -> str:
+    """CTEs f0 (raw), f1 (filled), f2 (clipped), f3 (logged) and the fitted values of one column."""
+    fill = ("(SELECT quantile_cont(x, 0.5) FROM f0)" if r.fill == "median" else
+            "(SELECT x FROM f0 WHERE x IS NOT NULL GROUP BY x ORDER BY count(*) DESC, x LIMIT 1)")
+    if r.clip[0] == "pct":
+        bounds = f"SELECT quantile_cont(x, {r.clip[1]}) AS lo, quantile_cont(x, {r.clip[2]}) AS hi FROM f1"
+    else:
+        k = r.clip[1]
+        bounds = (f"SELECT quantile_cont(x, 0.25) - {k} * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS lo, "
+                  f"quantile_cont(x, 0.75) + {k} * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS hi FROM f1")
+    thr = "NULL" if r.log_threshold is None else str(r.log_threshold)
+    return f"""f0 AS (SELECT CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS x FROM tr),
+fv AS (SELECT {fill} AS fv),
+f1 AS (SELECT coalesce(x, fv.fv) AS x FROM f0, fv),
+b AS ({bounds}),
+f2 AS (SELECT CASE WHEN x < b.lo THEN b.lo WHEN x > b.hi THEN b.hi ELSE x END AS x FROM f1, b),
+mu AS (SELECT avg(x) AS mu, max(x) > min(x) AS varies, min(x) AS mn FROM f2),
+sk AS (SELECT CASE WHEN mu.varies AND avg(power(x - mu.mu, 2)) > 0
+                   THEN avg(power(x - mu.mu, 3)) / power(avg(power(x - mu.mu, 2)), 1.5) ELSE 0 END AS skew
+       FROM f2, mu GROUP BY mu.varies),
+dec AS (SELECT skew, coalesce({thr} IS NOT NULL AND abs(skew) > {thr}, false) AS log_applied FROM sk),
+sh AS (SELECT dec.*, CASE WHEN dec.log_applied AND mu.mn < 0 THEN abs(mu.mn) + 1 ELSE 0.0 END AS shift FROM dec, mu),
+f3 AS (SELECT CASE WHEN NOT sh.log_applied THEN x
+                   WHEN sh.shift = 0 THEN CASE WHEN x + 1 > 0 THEN ln(x + 1) END
+                   ELSE CASE WHEN x + sh.shift > 0 THEN ln(x + sh.shift) END END AS x FROM f2, sh)"""
+
+
+def _numeric_recipes():
+    return [(c, r) for r in PP.RECIPES if r.grp != "passthrough" for c in r.columns]
+
+
+def _train_rows_sql() -> str:
+    from riskloom.plans.profiling import TRAINING_TABLE_SQL
+    return f"SELECT * FROM ({TRAINING_TABLE_SQL}) WHERE snapshot_date BETWEEN DATE '2023-05-01' AND DATE '2024-02-01'"
+
+
+def _preprocessing_statistics_sql() -> str:
+    parts = [f"""
+SELECT * FROM (
+WITH {_fit_chain(c, r)},
+m AS (SELECT avg(x) AS mean, CASE WHEN stddev_pop(x) > 0 THEN stddev_pop(x) ELSE 1.0 END AS std FROM f3)
+SELECT '{c}' AS "column", '{r.grp}' AS grp, fv.fv AS fill, b.lo AS lower, b.hi AS upper, sh.skew AS skewness,
+       sh.log_applied, sh.shift, coalesce(m.mean, 0.0) AS mean, m.std
+FROM fv, b, sh, m)""" for c, r in _numeric_recipes()]
+    return f"WITH tr AS ({_train_rows_sql()})\n" + " UNION ALL ".join(parts)
+
+
+def _skew_sql(rel: str) -> str:
+    return (f"(SELECT CASE WHEN max(x) > min(x) AND avg(power(x - a, 2)) > 0 "
+            f"THEN avg(power(x - a, 3)) / power(avg(power(x - a, 2)), 1.5) ELSE 0 END "
+            f"FROM {rel}, (SELECT avg(x) AS a FROM {rel}) WHERE x IS NOT NULL)")
+
+
+def _iqr_outliers_sql(rel: str) -> str:
+    return (f"(SELECT count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) FROM {rel}, "
+            f"(SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM {rel}) WHERE x IS NOT NULL)")
+
+
+def _skew_change_sql() -> str:
+    parts = [f"""
+SELECT * FROM (
+WITH {_fit_chain(c, r)},
+v AS (SELECT {_skew_sql("f0")} AS sb, {_skew_sql("f3")} AS sa)
+SELECT '{c}' AS "column", sb AS skew_before, sa AS skew_after, abs(sb) - abs(sa) AS improvement,
+       CASE WHEN abs(sa) < 0.5 THEN 'much better' WHEN abs(sb) - abs(sa) > 0.2 THEN 'better'
+            WHEN abs(sb) - abs(sa) > -0.1 THEN 'similar' ELSE 'worse' END AS grade,
+       CASE WHEN abs(sa) > 1 THEN 'high' WHEN abs(sa) > 0.5 THEN 'moderate' ELSE 'low' END AS band
+FROM v)""" for c, r in _numeric_recipes()]
+    return f"WITH tr AS ({_train_rows_sql()})\n" + " UNION ALL ".join(parts)
+
+
+def _outlier_change_sql() -> str:
+    parts = [f"""
+SELECT * FROM (
+WITH {_fit_chain(c, r)},
+v AS (SELECT {_iqr_outliers_sql("f0")} AS ob, {_iqr_outliers_sql("f3")} AS oa, (SELECT count(*) FROM tr) AS n)
+SELECT '{c}' AS "column", ob / n AS share_before, oa / n AS share_after, ob / n - oa / n AS reduction FROM v)"""
+             for c, r in _numeric_recipes()]
+    return f"WITH tr AS ({_train_rows_sql()})\n" + " UNION ALL ".join(parts)
+
+
+SKEW_CHANGE_SQL = _skew_change_sql()
+OUTLIER_CHANGE_SQL = _outlier_change_sql()
+
+PREPROCESSING_STATISTICS_SQL = _preprocessing_statistics_sql()
