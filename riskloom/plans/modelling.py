@@ -577,3 +577,27 @@ SKEW_CHANGE_SQL = _skew_change_sql()
 OUTLIER_CHANGE_SQL = _outlier_change_sql()
 
 PREPROCESSING_STATISTICS_SQL = _preprocessing_statistics_sql()
+
+
+def _invert_log_sql() -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT Customer_ID, snapshot_date, '{c}' AS col, "
+        f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS v FROM tr"
+        for c, _ in _numeric_recipes())
+    return f"""
+WITH tr AS ({_train_rows_sql()}),
+st AS ({PREPROCESSING_STATISTICS_SQL}),
+l AS ({longs}),
+x AS (SELECT l.Customer_ID, l.snapshot_date, st."column", st.shift,
+             CASE WHEN coalesce(l.v, st.fill) < st.lower THEN st.lower
+                  WHEN coalesce(l.v, st.fill) > st.upper THEN st.upper ELSE coalesce(l.v, st.fill) END AS x
+      FROM l JOIN st ON st."column" = l.col WHERE st.log_applied),
+t AS (SELECT *, CASE WHEN shift = 0 THEN CASE WHEN x + 1 > 0 THEN ln(x + 1) END
+                     ELSE CASE WHEN x + shift > 0 THEN ln(x + shift) END END AS t FROM x WHERE x IS NOT NULL)
+SELECT Customer_ID, snapshot_date, "column", x, t,
+       CASE WHEN shift = 0 THEN exp(t) - 1 ELSE exp(t) - shift END AS restored
+FROM t
+"""
+
+
+INVERT_LOG_TRANSFORM_SQL = _invert_log_sql()

@@ -898,3 +898,72 @@ SELECT sides.side, k.bucket, k.value AS lower, k.value AS upper, coalesce(c.rows
 FROM sides CROSS JOIN k LEFT JOIN c ON c.side = sides.side AND c.value = k.value
 LEFT JOIN n ON n.side = sides.side
 """
+
+
+def _frame_long_sql() -> str:
+    """Side-tagged frames as (side, rid, i, v) with the date as a day number."""
+    longs = " UNION ALL ".join(
+        f"SELECT side, rid, {i} AS i, "
+        + ("CAST(date_diff('day', DATE '1970-01-01', snapshot_date) AS DOUBLE)" if c == "snapshot_date"
+           else f"CAST({c} AS DOUBLE)")
+        + " AS v FROM fr" for i, c in enumerate(FRAME_COLUMNS))
+    return f"""fr AS (SELECT row_number() OVER () AS rid, * FROM ({_frames_sql()})),
+l AS ({longs}),
+sides AS (SELECT * FROM (VALUES ('baseline'), ('current')) s(side)),
+dist AS (SELECT side, i, count(DISTINCT v) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)) AS d,
+                count(*) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)) AS filled
+         FROM l GROUP BY side, i),
+rows_ AS (SELECT sides.side, (SELECT count(*) FROM fr WHERE fr.side = sides.side) AS n,
+                 (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (rid) FROM fr WHERE fr.side = sides.side)) AS dn
+          FROM sides),
+pairs AS (SELECT a.side, a.i AS i, b.i AS j, count(*) FILTER (WHERE a.v IS DISTINCT FROM b.v) AS diff
+          FROM l a JOIN l b ON a.side = b.side AND a.rid = b.rid AND a.i < b.i GROUP BY a.side, a.i, b.i),
+dupc AS (SELECT sides.side, (SELECT count(DISTINCT j) FROM pairs WHERE pairs.side = sides.side AND diff = 0) AS dc
+         FROM sides),
+cons AS (SELECT sides.side,
+                (SELECT count(*) FROM dist WHERE dist.side = sides.side AND d <= 1)
+                + {len(FRAME_COLUMNS)} - (SELECT count(*) FROM dist WHERE dist.side = sides.side) AS at_most_one,
+                (SELECT count(*) FROM dist WHERE dist.side = sides.side AND d = 1) AS exactly_one,
+                (SELECT count(*) FROM dist WHERE dist.side = sides.side AND filled = 0)
+                + {len(FRAME_COLUMNS)} - (SELECT count(*) FROM dist WHERE dist.side = sides.side) AS empty
+         FROM sides)"""
+
+
+DATASET_SUMMARY_SQL = f"""
+WITH {_frame_long_sql()}
+SELECT r.side, r.n AS rows, {len(FRAME_COLUMNS)} AS columns, CAST(c.empty AS INTEGER) AS empty_columns,
+       CAST(c.exactly_one AS INTEGER) AS constant_columns, r.n - r.dn AS duplicated_rows,
+       CAST(d.dc AS INTEGER) AS duplicated_columns
+FROM rows_ r JOIN cons c ON c.side = r.side JOIN dupc d ON d.side = r.side
+"""
+
+CHECK_CONSTANT_COLUMNS_SQL = f"""
+WITH {_frame_long_sql()}
+SELECT 'quality' AS suite, 'constant_columns' AS "check", CAST(NULL AS VARCHAR) AS "column",
+       CAST(c.at_most_one AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS lower, CAST(b.at_most_one AS DOUBLE) AS upper,
+       CASE WHEN c.at_most_one <= b.at_most_one THEN 'SUCCESS' ELSE 'FAIL' END AS status
+FROM cons c, cons b WHERE c.side = 'current' AND b.side = 'baseline'
+"""
+
+CHECK_DUPLICATE_ROWS_SQL = f"""
+WITH {_frame_long_sql()},
+s AS (SELECT side, CASE WHEN n > 0 THEN (n - dn) / n ELSE 0 END AS share FROM rows_)
+SELECT 'quality' AS suite, 'duplicate_rows' AS "check", CAST(NULL AS VARCHAR) AS "column", c.share AS value,
+       CAST(NULL AS DOUBLE) AS lower, 1.1 * b.share AS upper,
+       CASE WHEN c.share <= 1.1 * b.share THEN 'SUCCESS' ELSE 'FAIL' END AS status
+FROM s c, s b WHERE c.side = 'current' AND b.side = 'baseline'
+"""
+
+CHECK_DUPLICATE_COLUMNS_SQL = f"""
+WITH {_frame_long_sql()}
+SELECT 'quality' AS suite, 'duplicate_columns' AS "check", CAST(NULL AS VARCHAR) AS "column",
+       CAST(c.dc AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS lower, CAST(b.dc AS DOUBLE) AS upper,
+       CASE WHEN c.dc <= b.dc THEN 'SUCCESS' ELSE 'FAIL' END AS status
+FROM dupc c, dupc b WHERE c.side = 'current' AND b.side = 'baseline'
+"""
+
+SCHEDULED_MONITORING_SQL = f"""
+SELECT 'data_drift' AS report, "column", psi, drifted FROM ({DATASET_DRIFT_SQL})
+UNION ALL
+SELECT 'target_drift', "column", psi, drifted FROM ({LABEL_PSI_SQL})
+"""
