@@ -967,3 +967,97 @@ SELECT 'data_drift' AS report, "column", psi, drifted FROM ({DATASET_DRIFT_SQL})
 UNION ALL
 SELECT 'target_drift', "column", psi, drifted FROM ({LABEL_PSI_SQL})
 """
+
+
+_COLNAMES_SQL = " UNION ALL ".join(f"SELECT {i} AS i, '{c}' AS name" for i, c in enumerate(FRAME_COLUMNS))
+
+
+def _check_quality_sql() -> str:
+    return f"""
+WITH {_frame_long_sql()},
+names AS ({_COLNAMES_SQL}),
+miss AS (SELECT side, i, count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS m FROM l GROUP BY side, i),
+freq AS (SELECT side, i, v, count(*) AS n FROM l WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY side, i, v),
+top AS (SELECT side, i, max(n) AS t FROM freq GROUP BY side, i),
+per AS (SELECT names.i, names.name, s.side,
+               CASE WHEN r.n > 0 THEN coalesce(miss.m, 0) / r.n ELSE 0 END AS ms,
+               CASE WHEN r.n > 0 THEN coalesce(top.t, 0) / r.n ELSE 0 END AS ts
+        FROM names CROSS JOIN sides s JOIN rows_ r ON r.side = s.side
+        LEFT JOIN miss ON miss.side = s.side AND miss.i = names.i
+        LEFT JOIN top ON top.side = s.side AND top.i = names.i),
+q AS (SELECT c.i, c.name, c.ms AS cm, b.ms AS bm, c.ts AS ct, b.ts AS bt
+      FROM per c JOIN per b ON b.i = c.i AND b.side = 'baseline' WHERE c.side = 'current'),
+s AS (SELECT side, CASE WHEN n > 0 THEN (n - dn) / n ELSE 0 END AS share FROM rows_)
+SELECT 'quality' AS suite, 'missing_share' AS "check", name AS "column", cm AS value, CAST(NULL AS DOUBLE) AS lower,
+       1.1 * bm AS upper, CASE WHEN cm <= 1.1 * bm THEN 'SUCCESS' ELSE 'FAIL' END AS status FROM q
+UNION ALL
+SELECT 'quality', 'most_common_share', name, ct, NULL, 1.1 * bt, CASE WHEN ct <= 1.1 * bt THEN 'SUCCESS' ELSE 'FAIL' END
+FROM q
+UNION ALL
+SELECT 'quality', 'constant_columns', NULL, c.at_most_one, NULL, b.at_most_one,
+       CASE WHEN c.at_most_one <= b.at_most_one THEN 'SUCCESS' ELSE 'FAIL' END
+FROM cons c, cons b WHERE c.side = 'current' AND b.side = 'baseline'
+UNION ALL
+SELECT 'quality', 'duplicate_rows', NULL, c.share, NULL, 1.1 * b.share,
+       CASE WHEN c.share <= 1.1 * b.share THEN 'SUCCESS' ELSE 'FAIL' END
+FROM s c, s b WHERE c.side = 'current' AND b.side = 'baseline'
+UNION ALL
+SELECT 'quality', 'duplicate_columns', NULL, c.dc, NULL, b.dc, CASE WHEN c.dc <= b.dc THEN 'SUCCESS' ELSE 'FAIL' END
+FROM dupc c, dupc b WHERE c.side = 'current' AND b.side = 'baseline'
+"""
+
+
+CHECK_QUALITY_SQL = _check_quality_sql()
+
+
+def _check_stability_sql(suite: str = "stability", drop_label: bool = False) -> str:
+    feats = " UNION ALL ".join(f"SELECT {i} AS i, '{c}' AS name" for i, c in enumerate(MONITORED_FEATURES))
+    label_i = FRAME_COLUMNS.index("label")
+    label_rows = "" if drop_label else f"""
+UNION ALL
+SELECT 'new_categories', 'label',
+       (SELECT count(*) FROM l c WHERE c.side = 'current' AND c.i = {label_i} AND c.v IS NOT NULL AND NOT isnan(c.v)
+          AND NOT EXISTS (SELECT 1 FROM l b WHERE b.side = 'baseline' AND b.i = {label_i} AND b.v = c.v)), NULL, 0
+UNION ALL
+SELECT "check", "column", value, lower, upper FROM ({CHECK_STATISTIC_SQL}) WHERE "check" = 'mean' AND "column" = 'label'"""
+    return f"""
+WITH {_frame_long_sql()},
+feats AS ({feats}),
+bs AS (SELECT i, count(DISTINCT v) AS d, min(v) AS lo, max(v) AS hi FROM l
+       WHERE side = 'baseline' AND v IS NOT NULL AND NOT isnan(v) GROUP BY i),
+cv AS (SELECT i, v FROM l WHERE side = 'current' AND v IS NOT NULL AND NOT isnan(v)),
+bv AS (SELECT DISTINCT i, v FROM l WHERE side = 'baseline' AND v IS NOT NULL AND NOT isnan(v)),
+kind AS (SELECT feats.i, feats.name, coalesce(bs.d, 0) > 20 AS ranged, bs.lo, bs.hi FROM feats LEFT JOIN bs ON bs.i = feats.i),
+rng AS (SELECT k.name, (SELECT count(*) FROM cv WHERE cv.i = k.i AND (k.lo IS NULL OR cv.v < k.lo OR cv.v > k.hi)) AS n
+        FROM kind k WHERE k.ranged),
+cat AS (SELECT k.name, (SELECT count(*) FROM cv WHERE cv.i = k.i
+                          AND NOT EXISTS (SELECT 1 FROM bv WHERE bv.i = cv.i AND bv.v = cv.v)) AS n
+        FROM kind k WHERE NOT k.ranged),
+r AS (SELECT 'column_types' AS "check", CAST(NULL AS VARCHAR) AS "column", 0.0 AS value, CAST(NULL AS DOUBLE) AS lower,
+             0.0 AS upper
+      UNION ALL SELECT 'value_range', name, n, NULL, 0 FROM rng
+      UNION ALL SELECT 'new_categories', name, n, NULL, 0 FROM cat{label_rows}
+      UNION ALL SELECT "check", "column", value, lower, upper FROM ({CHECK_SHAPE_SQL})
+      UNION ALL SELECT "check", "column", value, lower, upper FROM ({CHECK_MISSING_SQL}))
+SELECT '{suite}' AS suite, "check", "column", CAST(value AS DOUBLE) AS value, lower, upper,
+       CASE WHEN value IS NOT NULL AND (lower IS NULL OR lower <= value) AND (upper IS NULL OR value <= upper)
+            THEN 'SUCCESS' ELSE 'FAIL' END AS status
+FROM r
+"""
+
+
+CHECK_STABILITY_SQL = _check_stability_sql()
+
+
+def _check_without_labels_sql(suite: str = "no_target") -> str:
+    return f"""
+SELECT '{suite}' AS suite, "check", "column", value, lower, upper, status FROM ({CHECK_DRIFT_SQL})
+WHERE "column" = 'model_predictions'
+UNION ALL
+SELECT '{suite}', "check", "column", value, lower, upper, status FROM ({CHECK_DRIFT_SHARE_SQL})
+UNION ALL
+SELECT '{suite}', "check", "column", value, lower, upper, status FROM ({_check_stability_sql(suite, True)})
+"""
+
+
+CHECK_WITHOUT_LABELS_SQL = _check_without_labels_sql()

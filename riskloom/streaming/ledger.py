@@ -135,3 +135,26 @@ def _anti_all(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows of ``new`` with no equal row (NULLs equal) in ``stored``."""
     cond = [new[c].eqNullSafe(stored[c]) for c in _CLICK_COLUMNS]
     return new.join(stored, cond, "left_anti")
+
+
+# Reference SQL (DuckDB dialect, raw tables as views): after the whole stream the
+# stream-kept tables equal these batch definitions.
+def _reference_sql() -> dict[str, str]:
+    from riskloom.plans.loans import CLEAN_CLICKSTREAM_SQL, SILVER_LEDGER_SQL
+    delinquencies = f"""
+WITH s AS ({SILVER_LEDGER_SQL}),
+b AS (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY snapshot_date) AS rn FROM s WHERE dpd >= 30)
+SELECT loan_id, Customer_ID, snapshot_date AS first_bad_date, mob, dpd FROM b WHERE rn = 1
+"""
+    means = f"""
+SELECT Customer_ID, snapshot_date, count(*) AS rows,
+       {", ".join(f"avg(fe_{i}) AS avg_fe_{i}" for i in range(1, 21))}
+FROM ({CLEAN_CLICKSTREAM_SQL}) GROUP BY Customer_ID, snapshot_date
+"""
+    return {"ledger": SILVER_LEDGER_SQL, "delinquencies": delinquencies, "means": means}
+
+
+_REFERENCE = _reference_sql()
+STREAM_LEDGER_TO_SILVER_SQL = _REFERENCE["ledger"]
+STREAM_NEW_DELINQUENCIES_SQL = _REFERENCE["delinquencies"]
+STREAM_CLICK_MONTHLY_MEANS_SQL = _REFERENCE["means"]
