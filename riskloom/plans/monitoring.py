@@ -1061,3 +1061,102 @@ SELECT '{suite}', "check", "column", value, lower, upper, status FROM ({_check_s
 
 
 CHECK_WITHOUT_LABELS_SQL = _check_without_labels_sql()
+
+
+def _score_side_sql(model: str) -> str:
+    return ("SELECT CASE WHEN data_type = 'training' THEN 'baseline' ELSE 'current' END AS side, "
+            "model_predictions AS v FROM (SELECT DISTINCT ON (Customer_ID, snapshot_date, model_name, data_type) * "
+            f"FROM model_scores) WHERE model_name = '{model}' AND data_type IN ('training', 'current')")
+
+
+def _score_psi_value_sql(model: str) -> str:
+    return _psi_sql(
+        "SELECT CASE WHEN data_type = 'training' THEN 'b' ELSE 'c' END AS side, model_predictions AS value "
+        "FROM (SELECT DISTINCT ON (Customer_ID, snapshot_date, model_name, data_type) * FROM model_scores) "
+        f"WHERE model_name = '{model}' AND data_type IN ('training', 'current') AND NOT isnan(model_predictions)")
+
+
+def _score_check_rows_sql(model: str) -> str:
+    """Prediction-drift check rows (drift, mean, std, p05, p95) of one stored model."""
+    return f"""
+SELECT 'prediction_drift' AS suite, 'drift' AS "check", 'model_predictions' AS "column", psi AS value,
+       CAST(NULL AS DOUBLE) AS lower, 0.2 AS upper,
+       CASE WHEN psi IS NOT NULL AND psi < 0.2 THEN 'SUCCESS' ELSE 'FAIL' END AS status
+FROM ({_score_psi_value_sql(model)})
+UNION ALL
+SELECT suite, "check", "column", value, lower, upper,
+       CASE WHEN value IS NOT NULL AND lower IS NOT NULL AND upper IS NOT NULL AND lower <= value AND value <= upper
+            THEN 'SUCCESS' ELSE 'FAIL' END
+FROM (
+  WITH s AS ({_score_side_sql(model)}),
+  sb AS (SELECT avg(v) AS m, stddev_samp(v) AS sd, quantile_cont(v, 0.05) AS p05, quantile_cont(v, 0.95) AS p95
+         FROM s WHERE side = 'baseline'),
+  sc AS (SELECT avg(v) AS m, stddev_samp(v) AS sd, quantile_cont(v, 0.05) AS p05, quantile_cont(v, 0.95) AS p95
+         FROM s WHERE side = 'current')
+  SELECT 'prediction_drift' AS suite, 'mean' AS "check", 'model_predictions' AS "column", sc.m AS value,
+         sb.m - 2 * sb.sd AS lower, sb.m + 2 * sb.sd AS upper FROM sb, sc
+  UNION ALL SELECT 'prediction_drift', 'std', 'model_predictions', sc.sd, 0.9 * sb.sd, 1.1 * sb.sd FROM sb, sc
+  UNION ALL SELECT 'prediction_drift', 'p05', 'model_predictions', sc.p05, 0.9 * sb.p05, 1.1 * sb.p05 FROM sb, sc
+  UNION ALL SELECT 'prediction_drift', 'p95', 'model_predictions', sc.p95, 0.9 * sb.p95, 1.1 * sb.p95 FROM sb, sc)
+"""
+
+
+def _monthly_check_suites_sql(model: str = DEFAULT_REPORT_MODEL) -> str:
+    cols = 'suite, "check", "column", value, lower, upper, status'
+    return f"""
+SELECT {cols} FROM ({CHECK_DRIFT_SHARE_SQL})
+UNION ALL SELECT {cols} FROM ({CHECK_QUALITY_SQL})
+UNION ALL SELECT {cols} FROM ({CHECK_DRIFT_SQL}) WHERE "column" = 'label'
+UNION ALL SELECT {cols} FROM ({CHECK_STATISTIC_SQL}) WHERE "check" = 'mean' AND "column" = 'label'
+UNION ALL SELECT {cols} FROM ({CHECK_TARGET_CORRELATION_SQL})
+UNION ALL SELECT {cols} FROM ({_score_check_rows_sql(model)})
+UNION ALL SELECT {cols} FROM ({CHECK_STABILITY_SQL})
+UNION ALL SELECT 'performance', "check", "column", value, lower, upper, status
+          FROM ({_score_check_rows_sql(model)}) WHERE "check" = 'drift'
+UNION ALL SELECT 'performance', "check", "column", value, lower, upper, status FROM ({CHECK_DRIFT_SHARE_SQL})
+UNION ALL SELECT 'performance', "check", "column", value, lower, upper, status
+          FROM ({_check_stability_sql("performance", True)})
+"""
+
+
+MONTHLY_CHECK_SUITES_SQL = _monthly_check_suites_sql()
+
+CHECK_SUMMARY_SQL = f"""
+WITH c AS ({MONTHLY_CHECK_SUITES_SQL})
+SELECT suite, count(*) AS total, count(*) FILTER (WHERE status = 'SUCCESS') AS passed,
+       count(*) FILTER (WHERE status <> 'SUCCESS') AS failed,
+       coalesce(list_slice(list_sort(list("check" || ':' || coalesce("column", 'all'))
+                                     FILTER (WHERE status <> 'SUCCESS')), 1, 3), []) AS first_failures,
+       count(*) FILTER (WHERE status <> 'SUCCESS') = 0 AS all_passed
+FROM c GROUP BY suite
+"""
+
+
+def _monthly_drift_report_sql(model: str = DEFAULT_REPORT_MODEL) -> str:
+    return f"""
+SELECT 'data_drift' AS report, 'psi' AS metric, "column", 'both' AS side, psi AS value FROM ({DATASET_DRIFT_SQL})
+UNION ALL
+SELECT 'data_drift', 'drifted_share', NULL, 'both', any_value(drifted_share) FROM ({DATASET_DRIFT_SQL})
+UNION ALL
+SELECT 'target_drift', 'psi', 'label', 'both', psi FROM ({LABEL_PSI_SQL})
+UNION ALL
+SELECT 'target_drift', 'q' || CAST(CAST(quantile AS DOUBLE) AS VARCHAR), "column", side, value
+FROM ({COLUMN_QUANTILES_SQL})
+WHERE "column" = 'label'
+UNION ALL
+SELECT 'prediction_drift', 'psi', 'model_predictions', 'both', psi FROM ({_score_psi_value_sql(model)})
+UNION ALL
+SELECT 'prediction_drift', metric, 'model_predictions', side, value
+FROM (SELECT side, 'q0.05' AS metric, quantile_cont(v, 0.05) AS value FROM ({_score_side_sql(model)}) GROUP BY side
+      UNION ALL
+      SELECT side, 'q0.95', quantile_cont(v, 0.95) FROM ({_score_side_sql(model)}) GROUP BY side)
+UNION ALL
+SELECT 'performance', m.metric, 'label', side, m.value
+FROM ({COLUMN_SUMMARY_SQL}) cs,
+     LATERAL (SELECT 'rows' AS metric, CAST(cs.rows AS DOUBLE) AS value
+              UNION ALL SELECT 'missing', CAST(cs.missing AS DOUBLE) UNION ALL SELECT 'mean', cs.mean) m
+WHERE cs."column" = 'label'
+"""
+
+
+MONTHLY_DRIFT_REPORT_SQL = _monthly_drift_report_sql()
