@@ -601,3 +601,48 @@ FROM t
 
 
 INVERT_LOG_TRANSFORM_SQL = _invert_log_sql()
+
+
+def _fit_preprocessing_sql() -> str:
+    from riskloom.plans.profiling import TRAINING_TABLE_SQL
+    numeric = [c for _, grp, c in PP.lineage() if grp != "passthrough"]
+    fields = ("fill", "lower", "upper", "log_applied", "shift", "mean", "std")
+    pivot = ", ".join(f"max({f}) FILTER (WHERE \"column\" = '{c}') AS {c}__{f}" for c in numeric for f in fields)
+
+    def raw(c):
+        return f"(CASE WHEN isnan(CAST(t.{c} AS DOUBLE)) THEN NULL ELSE CAST(t.{c} AS DOUBLE) END)"
+    def clip(c):
+        x = f"coalesce({raw(c)}, s.{c}__fill)"
+        return (f"CASE WHEN {x} < s.{c}__lower THEN s.{c}__lower WHEN {x} > s.{c}__upper THEN s.{c}__upper "
+                f"ELSE {x} END AS {c}")
+    clipped = ", ".join(clip(c) for c in numeric)
+    logged = ", ".join(
+        f"CASE WHEN NOT s.{c}__log_applied THEN a.{c} "
+        f"WHEN s.{c}__shift = 0 THEN (CASE WHEN a.{c} + 1 > 0 THEN ln(a.{c} + 1) END) "
+        f"ELSE (CASE WHEN a.{c} + s.{c}__shift > 0 THEN ln(a.{c} + s.{c}__shift) END) END AS {c}__l"
+        for c in numeric)
+    outs = []
+    for _, grp, c in PP.lineage():
+        if grp == "passthrough":
+            outs.append(f"coalesce(CASE WHEN isnan(CAST(b.{c} AS DOUBLE)) THEN NULL ELSE CAST(b.{c} AS DOUBLE) END, 0.0) AS {c}")
+        else:
+            outs.append(f"coalesce((b.{c}__l - s.{c}__mean) / s.{c}__std, 0.0) AS {c}")
+    passthrough = [c for _, grp, c in PP.lineage() if grp == "passthrough"]
+    return f"""
+WITH st AS ({PREPROCESSING_STATISTICS_SQL}),
+s AS (SELECT {pivot} FROM st),
+t AS (SELECT *, CASE WHEN snapshot_date BETWEEN DATE '2023-05-01' AND DATE '2024-02-01' THEN 'train'
+                     WHEN snapshot_date BETWEEN DATE '2024-03-01' AND DATE '2024-04-01' THEN 'test'
+                     ELSE 'oot' END AS split
+      FROM ({TRAINING_TABLE_SQL}) WHERE snapshot_date BETWEEN DATE '2023-05-01' AND DATE '2024-06-01'),
+a AS (SELECT t.Customer_ID, t.snapshot_date, t.split, t.label, {", ".join("t." + c for c in passthrough)}, {clipped}
+      FROM t, s),
+b AS (SELECT a.Customer_ID, a.snapshot_date, a.split, a.label, {", ".join("a." + c for c in passthrough)},
+             {logged}
+      FROM a, s)
+SELECT b.Customer_ID, b.snapshot_date, b.split, b.label, {", ".join(outs)}
+FROM b, s
+"""
+
+
+FIT_PREPROCESSING_SQL = _fit_preprocessing_sql()
