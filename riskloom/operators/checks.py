@@ -22,82 +22,6 @@ def _missing(df: DataFrame, c: str) -> Column:
     return m
 
 
-def frame_profile(df: DataFrame, cols: list[str]) -> dict:
-    """Rows, missing cells and rows, and per column: missing, distinct and most common value.
-
-    Missing counts come from one aggregate; distinct counts and most common
-    values from one grouped count over the unpivoted (column, value) pairs,
-    which shuffles distinct pairs only. All outputs are per column numbers.
-    """
-    row_missing = sum((F.when(_missing(df, c), 1).otherwise(0) for c in cols), F.lit(0))
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(row_missing > 0).alias("_rows_missing"),
-            F.sum(row_missing).alias("_cells")]
-    aggs += [F.count_if(_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
-    r = df.agg(*aggs).first()
-    arr = F.array(*[F.struct(F.lit(i).alias("i"),
-                             F.when(~_missing(df, c), F.col(c).cast("double")).alias("v"))
-                    for i, c in enumerate(cols)])
-    pairs = df.select(F.explode(arr).alias("_p")).select("_p.i", "_p.v").filter(F.col("v").isNotNull())
-    freq = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
-    per = {x["i"]: x for x in freq.groupBy("i").agg(
-        F.count(F.lit(1)).alias("d"),
-        F.min_by(F.struct("v", "n"), F.struct(-F.col("n"), F.col("v"))).alias("top")).collect()}
-    return {
-        "rows": r["_rows"], "rows_missing": r["_rows_missing"], "cells": r["_cells"] or 0,
-        "missing": [r[f"m{i}"] for i in range(len(cols))],
-        "distinct": [per[i]["d"] if i in per else 0 for i in range(len(cols))],
-        "top_rows": [per[i]["top"]["n"] if i in per else 0 for i in range(len(cols))],
-    }
-
-
-def duplicated_rows(df: DataFrame, cols: list[str]) -> int:
-    """Rows less distinct rows over ``cols`` (NULLs equal)."""
-    r = df.select(*cols).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    d = df.select(*cols).distinct().count()
-    return r - d
-
-
-def duplicated_columns(df: DataFrame, cols: list[str]) -> int:
-    """Columns equal row by row (NULLs equal) to an earlier column.
-
-    Each column gets a fingerprint (a sum of hashes of the row and its value)
-    in one pass; only columns sharing a fingerprint are compared exactly.
-    """
-    if not cols:
-        return 0
-    vals = [F.col(c).cast("double") for c in cols]
-    row_key = F.xxhash64(*[F.coalesce(v.cast("string"), F.lit("\u0000")) for v in vals])
-    df2 = df.select(row_key.alias("_rk"), *[v.alias(f"c{i}") for i, v in enumerate(vals)])
-    fp = df2.agg(*[F.sum(F.xxhash64("_rk", F.coalesce(F.col(f"c{i}").cast("string"), F.lit("\u0000")))
-                         .cast("decimal(38,0)")).alias(f"f{i}") for i in range(len(cols))]).first()
-    groups: dict = {}
-    for i in range(len(cols)):
-        groups.setdefault(fp[f"f{i}"], []).append(i)
-    pairs = [(g[0], j) for g in groups.values() if len(g) > 1 for j in g[1:]]
-    if not pairs:
-        return 0
-    same = df2.agg(*[F.coalesce(F.bool_and(F.col(f"c{a}").eqNullSafe(F.col(f"c{b}"))), F.lit(True))
-                     .alias(f"p{n}") for n, (a, b) in enumerate(pairs)]).first()
-    dup = set()
-    for n, (a, b) in enumerate(pairs):
-        if same[f"p{n}"]:
-            dup.add(b)
-    # a column whose fingerprint twin differs may still equal another member
-    for g in groups.values():
-        if len(g) > 2:
-            for j in g[1:]:
-                if j in dup:
-                    continue
-                earlier = [i for i in g if i < j]
-                if not earlier:
-                    continue
-                chk = df2.agg(*[F.coalesce(F.bool_and(F.col(f"c{i}").eqNullSafe(F.col(f"c{j}"))), F.lit(True))
-                                .alias(f"e{i}") for i in earlier]).first()
-                if any(chk[f"e{i}"] for i in earlier):
-                    dup.add(j)
-    return len(dup)
-
-
 def constant_columns(distinct: list[int], at_most_one: bool = True) -> int:
     return sum(1 for d in distinct if (d <= 1 if at_most_one else d == 1))
 
@@ -117,11 +41,15 @@ def check_row(suite: str, check: str, column, value, lower, upper, null_fails: b
 
 
 
-def profile_sides(df: DataFrame, cols: list[str], sides: list[str], side_col: str = "_side") -> dict:
-    """:func:`frame_profile` of every side of a side-tagged frame, in shared passes.
+def profile_sides(df: DataFrame, cols: list[str], sides: list[str], side_col: str = "_side",
+                  duplicates: bool = True) -> dict:
+    """Per side of a side-tagged frame, in passes shared by all sides: rows, missing cells and
+    rows, and per column the missing count, distinct count and most common value's rows.
 
-    Adds per side the duplicated row count (rows less distinct rows) and the
-    duplicated column count.
+    Missing counts come from one aggregate; distinct counts and most common
+    values from one grouped count over unpivoted (column, value) pairs, which
+    shuffles distinct pairs only. With ``duplicates`` it adds the duplicated
+    row count (rows less distinct rows) and duplicated column count.
     """
     row_missing = sum((F.when(_missing(df, c), 1).otherwise(0) for c in cols), F.lit(0))
     aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(row_missing > 0).alias("_rows_missing"),
@@ -137,10 +65,12 @@ def profile_sides(df: DataFrame, cols: list[str], sides: list[str], side_col: st
            .groupBy(side_col, "i").agg(F.count(F.lit(1)).alias("d"),
                                        F.min_by(F.struct("v", "n"), F.struct(-F.col("n"), F.col("v"))).alias("top"))
            .collect()}
-    dup_rows = {r[side_col]: r["d"] for r in
-                df.groupBy(side_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy(side_col).agg(F.sum(F.col("_n") - 1).alias("d")).collect()}
-    dup_cols = _duplicated_columns_by_side(df, cols, side_col)
+    dup_rows, dup_cols = {}, {}
+    if duplicates:
+        dup_rows = {r[side_col]: r["d"] for r in
+                    df.groupBy(side_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
+                    .groupBy(side_col).agg(F.sum(F.col("_n") - 1).alias("d")).collect()}
+        dup_cols = _duplicated_columns_by_side(df, cols, side_col)
     out = {}
     for s in sides:
         r = base.get(s)

@@ -8,7 +8,6 @@ same model whatever order or partitioning the input arrived in.
 from __future__ import annotations
 
 import itertools
-import json
 import random
 
 from pyspark.ml import PipelineModel
@@ -105,8 +104,6 @@ def fit_pipeline(prepared_train: DataFrame, prep: PP.PreprocessModel, kind: str,
     return PipelineModel(stages=[prep, assembler(), model])
 
 
-def classifier_only(pm: PipelineModel):
-    return pm.stages[-1]
 
 
 def score_prepared(pm: PipelineModel, prepared: DataFrame) -> DataFrame:
@@ -200,6 +197,3 @@ def importances(pm: PipelineModel) -> list[float]:
         return [float(x) for x in m.featureImportances.toArray()]
     return [abs(float(x)) for x in m.coefficients.toArray()]
 
-
-def metadata_json(d: dict) -> str:
-    return json.dumps(d, default=str, sort_keys=True)

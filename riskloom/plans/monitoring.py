@@ -157,13 +157,14 @@ def column_quantiles(spark: SparkSession, data_dir: str, run_date: str = DEFAULT
     return _column_quantiles(Frames(spark, data_dir, run_date), model)
 
 
-def _side_profiles(fr: Frames) -> dict:
-    return fr.once("side_profiles", lambda: _compute_side_profiles(fr))
-
-
-def _compute_side_profiles(fr: Frames) -> dict:
+def _side_profiles(fr: Frames, duplicates: bool = True) -> dict:
+    """Both sides' column profiles (with duplicate rows and columns unless not needed)."""
+    if not duplicates and "side_profiles" in fr.memo:
+        return fr.memo["side_profiles"]
+    key = "side_profiles" if duplicates else "side_profiles_plain"
     checked = fr.both.withColumn("snapshot_date", F.unix_date("snapshot_date"))
-    return K.profile_sides(checked, FRAME_COLUMNS, [Dr.BASE, Dr.CUR])
+    return fr.once(key, lambda: K.profile_sides(checked, FRAME_COLUMNS, [Dr.BASE, Dr.CUR],
+                                                duplicates=duplicates))
 
 
 def _dataset_summary(fr: Frames, prof: dict) -> DataFrame:
@@ -202,10 +203,7 @@ def _missing_summary(fr: Frames, prof: dict) -> DataFrame:
 def missing_summary(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """Missing cells, rows and columns of each frame as counts and shares."""
     fr = Frames(spark, data_dir, run_date)
-    prof = {}
-    for side, df in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur)):
-        prof[side] = K.frame_profile(fr.checked(df), FRAME_COLUMNS)
-    return _missing_summary(fr, prof)
+    return _missing_summary(fr, _side_profiles(fr, duplicates=False))
 
 
 def _monthly_drift_report(fr: Frames, model: str) -> DataFrame:
@@ -433,10 +431,6 @@ def _check_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, K.CHECK_SCHEMA)
 
 
-def _quality_prof(fr: Frames) -> dict:
-    return _side_profiles(fr)
-
-
 def check_shape(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """Current month has the baseline's columns and a plausible row count."""
     return _check_df(spark, _shape_rows(Frames(spark, data_dir, run_date)))
@@ -445,33 +439,27 @@ def check_shape(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN)
 def check_constant_columns(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """No more constant columns than the baseline."""
     fr = Frames(spark, data_dir, run_date)
-    prof = {s: K.frame_profile(fr.checked(d), FRAME_COLUMNS) for s, d in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur))}
+    prof = _side_profiles(fr, duplicates=False)
     return _check_df(spark, _constant_rows(prof))
 
 
 def check_missing(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """Missing cells and rows with a missing cell within 1.1 times the baseline share."""
     fr = Frames(spark, data_dir, run_date)
-    prof = {s: K.frame_profile(fr.checked(d), FRAME_COLUMNS) for s, d in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur))}
+    prof = _side_profiles(fr, duplicates=False)
     return _check_df(spark, _missing_rows(prof))
 
 
 def check_duplicate_rows(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """Share of duplicated rows within 1.1 times the baseline share."""
     fr = Frames(spark, data_dir, run_date)
-    prof = {}
-    for s, d in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur)):
-        c = fr.checked(d)
-        prof[s] = {"rows": c.count(), "dup_rows": K.duplicated_rows(c, FRAME_COLUMNS)}
-    return _check_df(spark, _dup_row_rows(prof))
+    return _check_df(spark, _dup_row_rows(_side_profiles(fr)))
 
 
 def check_duplicate_columns(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """No more identical column pairs than the baseline."""
     fr = Frames(spark, data_dir, run_date)
-    prof = {s: {"dup_cols": K.duplicated_columns(fr.checked(d), FRAME_COLUMNS)}
-            for s, d in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur))}
-    return _check_df(spark, _dup_col_rows(prof))
+    return _check_df(spark, _dup_col_rows(_side_profiles(fr)))
 
 
 def check_drift(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN,
@@ -506,7 +494,7 @@ def check_stability(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_
                     model: str = DEFAULT_SCORE_MODEL) -> DataFrame:
     """Types, value ranges and unseen categories, plus shape, missing and label mean checks."""
     fr = Frames(spark, data_dir, run_date)
-    prof = {s: K.frame_profile(fr.checked(d), FRAME_COLUMNS) for s, d in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur))}
+    prof = _side_profiles(fr, duplicates=False)
     return _check_df(spark, _stability_rows(fr, prof, model))
 
 
@@ -521,7 +509,7 @@ def check_without_labels(spark: SparkSession, data_dir: str, run_date: str = DEF
                          model: str = DEFAULT_SCORE_MODEL) -> DataFrame:
     """Score drift, feature drift share and stability checks that need no label."""
     fr = Frames(spark, data_dir, run_date)
-    prof = {s: K.frame_profile(fr.checked(d), FRAME_COLUMNS) for s, d in ((Dr.BASE, fr.base), (Dr.CUR, fr.cur))}
+    prof = _side_profiles(fr, duplicates=False)
     return _check_df(spark, _without_labels_rows(fr, prof, model))
 
 

@@ -42,9 +42,6 @@ def source_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return job_dir(spark, *parts, key)
 
 
-def fresh_dir(spark: SparkSession, *parts: str) -> str:
-    """A new, unused folder under the shared folder."""
-    return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
 def write_snapshot(df: DataFrame, path: str, partition: str | list[str] = "snapshot_date") -> None:
@@ -70,10 +67,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_store(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored dataset back, in the given column order."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
 
 
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -91,8 +84,6 @@ def scan_first_available(spark: SparkSession, paths: list[str]) -> DataFrame:
     raise FileNotFoundError(f"none of the stores exists: {paths}")
 
 
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
 
 
 def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
