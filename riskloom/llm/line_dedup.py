@@ -56,9 +56,9 @@ def asked_segments(line: str, max_edits: int) -> Iterator[int]:
                 yield line_key(f"{length}:{i}:{line[at:at + size]}")
 
 
-def letter_bits(line: bytes) -> int:
-    """Parity of how often each of 32 byte classes occurs; one edit changes at most eight of them."""
-    odd = np.bincount(np.frombuffer(line, dtype=np.uint8) & (LETTERS - 1), minlength=LETTERS) & 1
+def letter_bits(line: str) -> int:
+    """Parity of how often each of 32 letter classes occurs; one edit changes at most two of them."""
+    odd = np.bincount(np.frombuffer(line.encode("utf-32-le"), dtype=np.int32) & (LETTERS - 1), minlength=LETTERS) & 1
     return int(np.packbits(odd.astype(np.uint8)).view(np.int32)[0])
 
 
@@ -97,14 +97,14 @@ def _near_lines(docs: DataFrame, owners: DataFrame, min_chars: int, max_edits: i
             if len(seen) >= SEEN_LINES:
                 seen.clear()
             seen.add(key)
-            letters = letter_bits(raw)
+            letters = letter_bits(line)
             yield from ((True, s, key, letters) for s in stored_segments(line, max_edits))
             yield from ((False, s, key, letters) for s in asked_segments(line, max_edits))
 
     found = map_texts(texts, rows, "stored boolean, segment long, key long, letters int").repartition("segment").distinct()
     stored = found.where("stored").select("segment", F.col("key").alias("a"), F.col("letters").alias("_letters"))
     asked = found.where("not stored").select("segment", F.col("key").alias("b"), "letters")
-    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("_letters"))) <= 8 * max_edits
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("_letters"))) <= 2 * max_edits
     pairs = saved(asked.join(stored, "segment").where(alike & (F.col("a") != F.col("b")))
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
