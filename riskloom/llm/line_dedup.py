@@ -102,11 +102,11 @@ def _near_lines(docs: DataFrame, owners: DataFrame, min_chars: int, max_edits: i
             yield from ((False, s, key, letters) for s in asked_segments(line, max_edits))
 
     found = map_texts(texts, rows, "stored boolean, segment long, key long, letters int").repartition("segment").distinct()
-    stored = found.where("stored").select("segment", F.col("key").alias("a"), F.col("letters").alias("_letters"))
-    asked = found.where("not stored").select("segment", F.col("key").alias("b"), "letters")
-    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("_letters"))) <= 2 * max_edits
-    pairs = saved(asked.join(stored, "segment").where(alike & (F.col("a") != F.col("b")))
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    # the same shuffled rows serve both sides: a condition on one side alone would make two shuffles of them
+    alike = F.bit_count(F.col("asked.letters").bitwiseXOR(F.col("kept.letters"))) <= 2 * max_edits
+    pairs = saved(found.alias("asked").join(found.alias("kept"), F.col("asked.segment") == F.col("kept.segment"))
+                  .where(alike & (F.col("kept.stored") > F.col("asked.stored")) & (F.col("asked.key") != F.col("kept.key")))
+                  .select(F.least("asked.key", "kept.key").alias("a"), F.greatest("asked.key", "kept.key").alias("b")).distinct())
 
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(owners, "key")
               .groupBy(F.col("owner").alias("doc_id")).agg(F.collect_set("key").alias("keys")))
