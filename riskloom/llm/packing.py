@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import running_total
+from riskloom.llm.common import running_total, saved
 
 SLICE_BITS = 10
 
@@ -53,6 +53,7 @@ def pack_by_length(docs: DataFrame, max_length: int = 4096, buckets: int = 16, b
     """
     if batch_tokens < max_length:
         raise ValueError("a batch must hold at least one piece of max_length")
+    docs = saved(docs.select("doc_id", "length"))  # texts are measured once
     whole = F.coalesce(F.col("length"), F.lit(0)).cast("long")
     last = F.greatest(F.ceil(whole / F.lit(max_length)) - 1, F.lit(0))
     pieces = (docs.select("doc_id", whole.alias("_whole"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece"))
