@@ -79,12 +79,12 @@ def duration_months(col: Column | str) -> Column:
 
 
 def parse_list(col: Column | str) -> Column:
-    """Lower-case, split at commas and the whole word ``and``, trim, drop empties.
+    """Lower-case, split at commas and the whole word ``and``, strip white space, drop empties.
 
     Order and repeats are kept; NULL gives an empty list.
     """
     parts = F.split(F.lower(_c(col)), r",|\band\b")
-    items = F.filter(F.transform(parts, lambda x: F.trim(x)), lambda x: x != "")
+    items = F.filter(F.transform(parts, lambda x: F.regexp_replace(x, r"^\s+|\s+$", "")), lambda x: x != "")
     return F.coalesce(items, F.array().cast("array<string>"))
 
 

@@ -81,8 +81,8 @@ def psi_by_column(base: DataFrame, cur: DataFrame, cols: list[str], threshold: f
     freq = value_counts(sided_long(base, cur, cols))
     plan = bucket_plan(freq, max_categories)
     counts = bucket_counts(freq, plan).join(F.broadcast(plan.select("column", "base_rows", "cur_rows")), "column")
-    bs = F.col("base") / F.col("base_rows")
-    cs = F.col("cur") / F.col("cur_rows")
+    bs = F.try_divide("base", "base_rows")  # an empty side has no shares, and so no index
+    cs = F.try_divide("cur", "cur_rows")
     bs = F.when(bs == 0, ZERO_SHARE).otherwise(bs)
     cs = F.when(cs == 0, ZERO_SHARE).otherwise(cs)
     terms = counts.groupBy("column").agg(F.sum((cs - bs) * F.log(cs / bs)).alias("_psi"),

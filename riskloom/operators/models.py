@@ -23,8 +23,7 @@ from riskloom.operators import evaluate as E
 from riskloom.operators import preprocess as PP
 
 KEYS = ["Customer_ID", "snapshot_date"]
-ROWS_PER_FIT_PARTITION = 100_000
-MAX_FIT_PARTITIONS = 2_000
+FIT_PARTITIONS = 8
 
 BOOSTED_DEFAULT = {"trees": 100, "depth": 4, "rate": 0.1, "sampling": 0.8}
 LOGISTIC_DEFAULT = {"C": 1.0}
@@ -36,19 +35,15 @@ FOREST_GRID = {"trees": [100, 200], "depth": [10, 20], "leaf": [1, 2], "split":
                "features": ["sqrt", "log2"]}
 
 
-def fit_partitions(n_rows: int) -> int:
-    """Partitions for a fit: about 100,000 rows each, so small fits avoid per-task overhead."""
-    return max(1, min(MAX_FIT_PARTITIONS, -(-n_rows // ROWS_PER_FIT_PARTITION)))
-
-
-def layout(df: DataFrame, n_rows: int) -> DataFrame:
+def layout(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
     """Content-determined partitioning and order for reproducible seeded fits.
 
-    The partition count depends only on the row count, and rows are hashed to
-    partitions and sorted by their keys, so the same rows always give the
-    same layout whatever order or partitioning they arrived in.
+    Rows are hashed to ``partitions`` and sorted by their keys, so the same
+    rows always give the same layout whatever order or partitioning they
+    arrived in. The count never follows the data, as another layout means
+    other seeded trees; pass a larger one for a larger cluster.
     """
-    return df.repartition(fit_partitions(n_rows), *KEYS).sortWithinPartitions(*KEYS)
+    return df.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS)
 
 
 def grid(spec: dict) -> list[dict]:
@@ -95,11 +90,11 @@ def assembler() -> VectorAssembler:
 
 
 def fit_pipeline(prepared_train: DataFrame, prep: PP.PreprocessModel, kind: str, params: dict,
-                 seed: int = 88, n_train: int | None = None) -> PipelineModel:
+                 seed: int = 88, n_train: int | None = None, partitions: int = FIT_PARTITIONS) -> PipelineModel:
     """Fit the classifier on already-preprocessed training rows; return prep + assembler + model."""
     n = n_train if n_train is not None else prepared_train.count()
     est = estimator(kind, params, n, seed)
-    data = assembler().transform(layout(prepared_train, n))
+    data = assembler().transform(layout(prepared_train, partitions))
     model = est.fit(data)
     return PipelineModel(stages=[prep, assembler(), model])
 

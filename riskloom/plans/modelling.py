@@ -377,10 +377,28 @@ def load_model(spark: SparkSession, data_dir: str, version: str) -> PipelineMode
     return PipelineModel.load(os.path.join(registry_dir(spark, data_dir), version))
 
 
+def _check_reloaded(spark: SparkSession, data_dir: str, tr: Training, kind: str, oot_auc: float | None) -> None:
+    """Raise unless the saved model's OOT scores reach the recorded AUC again."""
+    scored = M.score(load_model(spark, data_dir, version_name(kind, tr.run_date)), tr.split.filter(F.col("split") == "oot"))
+    again = E.auc(scored.withColumnRenamed("probability", "score"), ["split"]).first()
+    again = None if again is None else again["auc"]
+    if (again is None) != (oot_auc is None) or again is not None and abs(again - oot_auc) > 1e-9:
+        raise RuntimeError(f"the reloaded {kind} model has OOT AUC {again}, recorded is {oot_auc}")
+
+
 def register_model(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN,
                    kind: str = "boosted") -> DataFrame:
-    """Save a trained model with preprocessing and metadata; reload it and check the OOT scores."""
+    """Save a trained model with preprocessing and metadata; reload it and check the OOT scores.
+
+    A model that the monthly training has saved for the run date is kept: it
+    is only reloaded and must reach its recorded OOT AUC again.
+    """
     tr = Training(spark, data_dir, run_date)
+    path = os.path.join(registry_dir(spark, data_dir), version_name(kind, tr.run_date))
+    if store.exists(spark, path + "_meta/_SUCCESS"):
+        meta = spark.read.schema(_META_SCHEMA).parquet(path + "_meta")
+        _check_reloaded(spark, data_dir, tr, kind, meta.first()["oot_auc"])
+        return meta
     params = {"boosted": M.BOOSTED_DEFAULT, "logistic": M.LOGISTIC_DEFAULT, "forest": M.FOREST_DEFAULT}[kind]
     pm = tr.fit(kind, params)
     meta = save_model(spark, data_dir, tr, kind, pm, params)
@@ -396,11 +414,10 @@ def register_model(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_R
 
 def ensure_model(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN, kind: str = "boosted") -> PipelineModel:
     """Load the saved version for the run date, training and registering it when absent."""
-    try:
-        return load_model(spark, data_dir, version_name(kind, run_date))
-    except Exception:
+    path = os.path.join(registry_dir(spark, data_dir), version_name(kind, run_date))
+    if not store.exists(spark, path + "_meta/_SUCCESS"):  # metadata is saved last
         register_model(spark, data_dir, str(_d(run_date)), kind)
-        return load_model(spark, data_dir, version_name(kind, run_date))
+    return load_model(spark, data_dir, version_name(kind, run_date))
 
 
 def train_monthly_models(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN,
@@ -418,7 +435,7 @@ def train_monthly_models(spark: SparkSession, data_dir: str, run_date: str = DEF
     cur = tr.t.training.filter((F.col("snapshot_date") >= F.lit(tr.run_date))
                                & (F.col("snapshot_date") < F.lit(add_months(tr.run_date, 1))))
     frames = frames.unionByName(cur.select(*FRAME_COLUMNS).withColumn("side", F.lit("current")))
-    store.write_snapshot(frames.withColumn("run_date", F.lit(tr.run_date)), mon, "run_date")
+    store.write_partition(frames, mon, run_date=tr.run_date)
     train = tr.prepared_train.drop("split")
     out = []
     for name, kind, spec, draws in (("boosted", "boosted", M.BOOSTED_GRID, None),
@@ -434,8 +451,8 @@ def train_monthly_models(spark: SparkSession, data_dir: str, run_date: str = DEF
                                              (2 * F.col("auc") - 1).alias("gini"))
         out.append(a)
     res = out[0].unionByName(out[1]).unionByName(out[2])
-    check = load_model(spark, data_dir, version_name("boosted", tr.run_date))
-    M.score(check, tr.split.filter(F.col("split") == "oot")).count()
+    for r in res.filter("model_name = 'boosted' and split = 'oot'").collect():
+        _check_reloaded(spark, data_dir, tr, "boosted", r["auc"])
     return res.orderBy("model_name", "split")
 
 
@@ -445,15 +462,13 @@ def _scores_frame(pm: PipelineModel, rows: DataFrame, version: str, data_type) -
                     data_type.alias("data_type"))
 
 
-def _write_scores(spark: SparkSession, data_dir: str, scores: DataFrame, run_date,
+def _write_scores(spark: SparkSession, data_dir: str, scores: DataFrame, version: str, run_date,
                   store_name: str = "predictions") -> DataFrame:
     path = os.path.join(registry_dir(spark, data_dir), store_name)
     out = scores.withColumn("run_date", F.lit(_d(run_date)))
-    store.write_snapshot(out, path, ["model_name", "run_date", "data_type"])
+    store.write_partition(out, path, ["data_type"], model_name=version, run_date=_d(run_date))
     back = spark.read.schema(out.schema).parquet(path)
-    return back.filter((F.col("run_date") == F.lit(_d(run_date)))
-                       & F.col("model_name").isin(*[r["model_name"] for r in
-                                                    scores.select("model_name").distinct().collect()] or [""]))
+    return back.filter((F.col("run_date") == F.lit(_d(run_date))) & (F.col("model_name") == version))
 
 
 def score_month(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN, kind: str = "boosted",
@@ -469,7 +484,7 @@ def score_month(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN,
                  .when(dcol == F.lit(d), "current"))
     picked = rows.withColumn("_dt", data_type).filter(F.col("_dt").isNotNull())
     scores = _scores_frame(pm, picked, version, F.col("_dt"))
-    stored = _write_scores(spark, data_dir, scores, d)
+    stored = _write_scores(spark, data_dir, scores, version, d)
     return stored.select(*KEYS, "model_name", "model_predictions", "data_type")
 
 
@@ -486,7 +501,7 @@ def score_backfill(spark: SparkSession, data_dir: str, start: str = "2023-01-01"
     rows = t.feature_store.filter((F.col("snapshot_date") >= F.lit(_d(start)))
                                   & (F.col("snapshot_date") <= F.lit(add_months(last, -6))))
     scores = _scores_frame(pm, rows, version, F.lit("training"))
-    stored = _write_scores(spark, data_dir, scores, _d(model_run_date), "backfill_predictions")
+    stored = _write_scores(spark, data_dir, scores, version, _d(model_run_date), "backfill_predictions")
     return stored.filter(F.col("data_type") == "training").select(*KEYS, "model_name", "model_predictions",
                                                                   "data_type")
 

@@ -256,7 +256,7 @@ def _store_by_run(spark: SparkSession, df: DataFrame, name: str, run_date: dt.da
                   data_dir: str = "") -> DataFrame:
     """Store rows under their run date (replacing only that date) and read them back."""
     path = store.source_dir(spark, data_dir, "monitoring", name)
-    store.write_snapshot(df.withColumn("run_date", F.lit(run_date)), path, "run_date")
+    store.write_partition(df, path, run_date=run_date)
     schema = T.StructType(list(df.schema.fields) + [T.StructField("run_date", T.DateType())])
     back = spark.read.schema(schema).parquet(path)
     return back.filter(F.col("run_date") == F.lit(run_date)).select(*df.columns)
@@ -604,7 +604,7 @@ def record_monitoring(spark: SparkSession, data_dir: str, runs=None) -> DataFram
                                         (F.col("status") != "SUCCESS").alias("failed"))))
         rows = rows.withColumn("run_date", F.lit(_d(run_date)))
         schema = rows.schema
-        store.write_snapshot(rows, path, "run_date")
+        store.write_partition(rows, path, run_date=_d(run_date))
     dates = [_d(r) for r, _ in runs]
     hist = spark.read.schema(schema).parquet(path).filter(F.col("run_date").isin(dates))
     return (hist.groupBy("run_date", "kind")

@@ -7,11 +7,13 @@ touches and leaves every other month alone.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from importlib import resources
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,13 +39,35 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 
 def source_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder under the shared folder for stores derived from one source folder."""
-    import hashlib
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return job_dir(spark, *parts, key)
 
 
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop file system; a failing file system raises its own error."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def write_partition(df: DataFrame, path: str, partition: list[str] | None = None, **values) -> None:
+    """Replace one partition, named by its column values, with the rows of ``df``.
+
+    Without rows the partition is stored empty, so rows that the source has
+    lost do not stay. ``partition`` names further partition columns inside it.
+    """
+    folder = os.path.join(path, *(f"{name}={value}" for name, value in values.items()))
+    writer = df.drop(*values).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition) if partition else writer).parquet(folder)
+
+
+def write_months(df: DataFrame, path: str, partition: str = "snapshot_date") -> None:
+    """Replace a whole store, one folder per month; months that ``df`` lacks go."""
+    (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("maxRecordsPerFile", 1_000_000).partitionBy(partition).parquet(path))
+
+
 def write_snapshot(df: DataFrame, path: str, partition: str | list[str] = "snapshot_date") -> None:
     """Replace the partitions present in ``df`` and leave the others in place."""
     parts = [partition] if isinstance(partition, str) else list(partition)
@@ -77,10 +101,8 @@ def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFra
 def scan_first_available(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read the first store that exists among ``paths``; raise if none does."""
     for p in paths:
-        try:
+        if exists(spark, p):
             return spark.read.parquet(p)
-        except AnalysisException:
-            continue
     raise FileNotFoundError(f"none of the stores exists: {paths}")
 
 
@@ -88,7 +110,6 @@ def scan_first_available(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the size and modification time of every file under ``paths`` (any Hadoop file system)."""
-    import hashlib
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1()
@@ -104,25 +125,48 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
+def rules_version() -> str:
+    """Hash of the modules that define derived tables, so that a changed rule builds a new table."""
+    digest = hashlib.sha1()
+    package = resources.files("riskloom")
+    for part in ("functions", "operators"):
+        for module in sorted(package.joinpath(part).iterdir(), key=lambda m: m.name):
+            if module.name.endswith(".py"):
+                digest.update(module.read_bytes())
+    digest.update(package.joinpath("schema.py").read_bytes())
+    return digest.hexdigest()[:8]
+
+
+def publish(spark: SparkSession, built: str, target: str) -> None:
+    """Move a finished folder to ``target``; if another session has published there first, its table stays."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.hadoop.fs.Path(built)
+    never_over = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), conf)
+    try:
+        context.rename(source, jvm.org.apache.hadoop.fs.Path(target), never_over)
+    except Py4JJavaError:
+        if not exists(spark, target + "/_SUCCESS"):
+            raise
+        context.delete(source, True)
+
+
 def materialized(spark: SparkSession, name: str, sources: list[str], build, partition: str | None = None):
     """Read a derived table stored for exactly these source files, building it first if needed.
 
     The table is written under the shared folder, keyed by a fingerprint of
-    the sources, into a fresh folder that is then renamed into place, so a
-    reader never sees a half-written table and changed sources get a new one.
+    the sources and of the rules, into a fresh folder that is then renamed
+    into place, so a reader never sees a half-written table and changed
+    sources or rules get a new one.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = job_dir(spark, "materialized", name, source_fingerprint(spark, sources))
-    tpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = tpath.getFileSystem(conf)
+    target = job_dir(spark, "materialized", name, f"{source_fingerprint(spark, sources)}-{rules_version()}")
     df = build()
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")):
+    if not exists(spark, target + "/_SUCCESS"):
         tmp = target + "-" + uuid.uuid4().hex
         w = df.write.mode("overwrite")
         if partition:
             w = w.partitionBy(partition)
         w.parquet(tmp)
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), tpath):
-            fs.delete(jvm.org.apache.hadoop.fs.Path(tmp), True)
+        publish(spark, tmp, target)
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import clean
 from riskloom.plans.monthly import _STORED_LEDGER, lake_root, merge_ledger, stored_ledger_schema
 from riskloom.schema import FE_COLUMNS, SILVER_LEDGER_COLUMNS
+from riskloom.sources import store
 from riskloom.sources.tables import RAW_SCHEMAS, table_path
 
 
@@ -29,9 +30,10 @@ def stream_path(path: str) -> str:
     return os.path.join(folder, f"[{name[0]}]{name[1:]}")
 
 
-def _source_stream(spark: SparkSession, data_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("maxFilesPerTrigger", max_files)
+def _source_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Stream of a source table; ``max_files`` bounds the files of a batch, and by default nothing does."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    return ((reader.option("maxFilesPerTrigger", max_files) if max_files else reader)
             .parquet(stream_path(table_path(data_dir, table))))
 
 
@@ -43,9 +45,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _empty_ledger_store(spark: SparkSession, path: str) -> None:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-    except Exception:
+    if not store.exists(spark, path):
         raw = spark.createDataFrame([], RAW_SCHEMAS["loan_ledger"])
         clean.clean_ledger(raw, keep_ingested=True).select(*_STORED_LEDGER) \
             .write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
@@ -104,9 +104,7 @@ def stream_click_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs0 = [F.count(F.lit(1)).alias("rows")] + [F.avg(c).alias(f"avg_{c}") for c in FE_COLUMNS]
     for p, like in ((rows_path, template.select(*_CLICK_COLUMNS)),
                     (agg_path, template.groupBy("Customer_ID", "snapshot_date").agg(*aggs0))):
-        try:
-            spark.read.parquet(p).limit(0).collect()
-        except Exception:
+        if not store.exists(spark, p):
             like.write.mode("overwrite").partitionBy("snapshot_date").parquet(p)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
