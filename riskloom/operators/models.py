@@ -23,7 +23,7 @@ from riskloom.operators import evaluate as E
 from riskloom.operators import preprocess as PP
 
 KEYS = ["Customer_ID", "snapshot_date"]
-FIT_PARTITIONS = 8
+FIT_PARTITIONS = 4
 
 BOOSTED_DEFAULT = {"trees": 100, "depth": 4, "rate": 0.1, "sampling": 0.8}
 LOGISTIC_DEFAULT = {"C": 1.0}
