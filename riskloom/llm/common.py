@@ -13,10 +13,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def saved_folder(spark: SparkSession) -> str:
-    """The shared folder that ``spark.checkpoint.dir`` names; a session without that setting gets a local one."""
+    """The shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a session on a local master may leave the setting out; it gets a
+    temporary folder.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="riskloom-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()
 
 

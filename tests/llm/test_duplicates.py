@@ -29,8 +29,7 @@ def test_exact_groups_equal_brute_force(odd_docs):
     assert rows_of(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == sorted(expected)
 
 
-def test_texts_that_share_a_fingerprint_stay_apart(odd_docs, monkeypatch):
-    # worker processes unpickle module functions by name, so the clash is built from lengths only
+def test_parts_combine_to_the_whole():
     text = b"ab" * 100
     assert exact_dedup.text_hash(text) != exact_dedup.text_hash(b"ba" * 100)
     cut = 37
