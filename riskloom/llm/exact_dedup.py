@@ -57,29 +57,30 @@ def text_hash(text: bytes) -> int:
     return total[0] << 31 | total[1]
 
 
-def find_exact_duplicates(docs: DataFrame) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, print_bits: int = 62) -> DataFrame:
     """One row per document with its group of equal texts.
 
     Texts are equal when they are identical after lower-casing A to Z; a null
     text counts as empty. Returns ``doc_id``, ``keep_id`` (largest ``doc_id``
     of the group), ``group_size``, ``kept`` and ``text_sha256`` of the
     lower-cased text. Repeated rows of one ``doc_id`` count as copies and all
-    of them are kept or dropped together. Other columns are ignored.
+    of them are kept or dropped together. Other columns are ignored. Shorter
+    fingerprints (``print_bits``) cost more comparisons and change no result.
     """
-    texts = docs.select("doc_id", text_bytes())
+    texts, mask = docs.select("doc_id", text_bytes()), (1 << print_bits) - 1
 
     def prints(row: dict) -> Iterator[tuple]:
         text = row["text"].lower()
-        yield row["doc_id"], text_hash(text), len(text), hashlib.sha256(text).hexdigest()
+        yield row["doc_id"], text_hash(text) & mask, len(text), hashlib.sha256(text).hexdigest()
 
     found = saved(map_texts(texts, prints, "doc_id long, print long, n_bytes long, text_sha256 string"))
     # equal fingerprints: every chunk must have one content only. The smallest and largest
     # content are kept per task first, so a group of any size sends little.
-    repeated = found.groupBy("print", "n_bytes").agg(F.count("*").alias("n")).where("n > 1").select("print", "n_bytes")
+    repeated = saved(found.groupBy("print", "n_bytes").agg(F.count("*").alias("n")).where("n > 1").select("print", "n_bytes"))
 
     def pieces(row: dict) -> Iterator[tuple]:
         text = row["text"].lower()
-        key = text_hash(text)
+        key = text_hash(text) & mask
         for number, chunk in enumerate(chunks(text)):
             yield key, len(text), number, chunk
 

@@ -19,13 +19,16 @@ def rows_of(df, *columns):
     return sorted(tuple(r[c] for c in columns) for r in df.collect())
 
 
-def test_exact_groups_equal_brute_force(odd_docs):
+@pytest.mark.parametrize("bits", [62, 0])
+def test_exact_groups_equal_brute_force(odd_docs, bits):
+    """Without fingerprint bits, all texts of one length clash and must be told apart."""
+    odd_docs = odd_docs.union(odd_docs.where("text = 'word'").selectExpr("900 + doc_id", "'wore'", "lang", "source", "n_chars", "score"))
     texts = {r.doc_id: lowered(r.text) for r in odd_docs.collect()}
     expected = []
     for doc_id, text in texts.items():
         group = [d for d, t in texts.items() if t == text]
         expected.append((doc_id, max(group), len(group), doc_id == max(group), hashlib.sha256(text).hexdigest()))
-    found = exact_dedup.find_exact_duplicates(odd_docs)
+    found = exact_dedup.find_exact_duplicates(odd_docs, bits)
     assert rows_of(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == sorted(expected)
 
 
