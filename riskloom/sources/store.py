@@ -63,8 +63,12 @@ def write_partition(df: DataFrame, path: str, partition: list[str] | None = None
 
 
 def write_months(df: DataFrame, path: str, partition: str = "snapshot_date") -> None:
-    """Replace a whole store, one folder per month; months that ``df`` lacks go."""
-    (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Replace a whole store, one folder per month; months that ``df`` lacks go.
+
+    Rows are gathered by month first, and large months are split, so neither
+    many small files nor one long task come of it.
+    """
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", 1_000_000).partitionBy(partition).parquet(path))
 
 
