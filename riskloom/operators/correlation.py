@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.profile import long_form, medians
+
 _PASS1 = "a int, b int, n double, s double, mn double, mx double"
 _PASS2 = "a int, b int, c double, v double"
 
@@ -147,8 +149,8 @@ def vif(df: DataFrame, cols: list[str], threshold: float = 10.0) -> DataFrame:
     """
     x = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c)
                     for c in cols])
-    med = x.agg(*[F.percentile(c, 0.5).alias(c) for c in cols]).first()
-    filled = x.select(*[F.coalesce(F.col(c), F.lit(med[c])).alias(c) if med[c] is not None
+    med = {r["column"]: r["median"] for r in medians(long_form(x, cols), "median").collect()}  # one row per column
+    filled = x.select(*[F.coalesce(F.col(c), F.lit(med[c])).alias(c) if c in med
                         else F.col(c) for c in cols])
     m = pair_moments(filled, cols)
     diag_var = np.array([m["max"][i, i] > m["min"][i, i] for i in range(len(cols))])

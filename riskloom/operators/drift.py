@@ -15,9 +15,13 @@ PSI = sum((cur - base) * ln(cur / base)).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.quantile import exact_quantiles
+
 BASE, CUR = "baseline", "current"
 ZERO_SHARE = 0.0001
 
@@ -36,23 +40,29 @@ def sided_long(base: DataFrame, cur: DataFrame, cols: list[str]) -> DataFrame:
     return one(base, BASE).unionByName(one(cur, CUR))
 
 
-def value_counts(lf: DataFrame) -> DataFrame:
-    """(column, _o, side, value, n): how many rows of each side hold each non-NULL value."""
-    return (lf.filter(F.col("value").isNotNull())
-            .groupBy("column", "_o", "side", "value").agg(F.count(F.lit(1)).alias("n")))
+def _rows_of(side: str) -> Column:
+    return F.count_if(F.col("side") == side)
+
 
+def bucket_plan(known: DataFrame, max_categories: int = 20) -> DataFrame:
+    """Per column with values: method, pooled min/max, bin count and per-side row counts.
 
-def bucket_plan(freq: DataFrame, max_categories: int = 20) -> DataFrame:
-    """Per column: method, pooled min/max, bin count and per-side non-NULL counts."""
-    st = freq.groupBy("column", "_o").agg(
-        F.count_if(F.col("side") == BASE).alias("_bd"),
-        F.min("value").alias("_min"), F.max("value").alias("_max"), F.sum("n").alias("_n"),
-        F.sum(F.when(F.col("side") == BASE, F.col("n")).otherwise(0)).alias("base_rows"),
-        F.sum(F.when(F.col("side") == CUR, F.col("n")).otherwise(0)).alias("cur_rows"))
+    ``known`` has no NULL values. An approximate distinct count never doubles a
+    count as small as ``max_categories``, so it settles most columns; exact
+    distinct values are only shuffled for columns that have few.
+    """
+    st = known.groupBy("column", "_o").agg(
+        F.approx_count_distinct(F.when(F.col("side") == BASE, F.col("value"))).alias("_about"),
+        F.min("value").alias("_min"), F.max("value").alias("_max"), F.count(F.lit(1)).alias("_n"),
+        _rows_of(BASE).alias("base_rows"), _rows_of(CUR).alias("cur_rows"))
+    few = st.where(F.col("_about") <= 2 * max_categories).select("column")
+    exact = (known.where(F.col("side") == BASE).join(F.broadcast(few), "column")
+             .groupBy("column").agg(F.count_distinct("value").alias("_exact")))
+    distinct = F.coalesce("_exact", "_about")
     k = (F.ceil(F.log2(F.col("_n"))) + 1).cast("int")
-    return st.select(
+    return st.join(F.broadcast(exact), "column", "left").select(
         "column", "_o", "_min", "_max", "base_rows", "cur_rows",
-        F.when(F.col("_bd") <= max_categories, "categorical").otherwise("binned").alias("method"),
+        F.when(distinct <= max_categories, "categorical").otherwise("binned").alias("method"),
         F.when(F.col("_max") > F.col("_min"), k).otherwise(1).alias("_k"))
 
 
@@ -64,30 +74,31 @@ def _bucket_expr() -> Column:
     return F.when(F.col("method") == "categorical", F.col("value")).otherwise(idx.cast("double"))
 
 
-def bucket_counts(freq: DataFrame, plan: DataFrame) -> DataFrame:
+def bucket_counts(known: DataFrame, plan: DataFrame) -> DataFrame:
     """(column, bucket, base, cur) counts for buckets holding values on either side.
 
     The plan has one row per column, so broadcasting it is bounded by the schema.
     """
-    vals = freq.join(F.broadcast(plan), ["column", "_o"])
+    vals = known.join(F.broadcast(plan), ["column", "_o"])
     return vals.groupBy("column", "_o", _bucket_expr().alias("bucket")).agg(
-        F.sum(F.when(F.col("side") == BASE, F.col("n")).otherwise(0)).alias("base"),
-        F.sum(F.when(F.col("side") == CUR, F.col("n")).otherwise(0)).alias("cur"))
+        _rows_of(BASE).alias("base"), _rows_of(CUR).alias("cur"))
 
 
 def psi_by_column(base: DataFrame, cur: DataFrame, cols: list[str], threshold: float,
                   max_categories: int = 20) -> DataFrame:
     """(column, method, buckets, base_rows, cur_rows, psi, drifted) per column, in column order."""
-    freq = value_counts(sided_long(base, cur, cols))
-    plan = bucket_plan(freq, max_categories)
-    counts = bucket_counts(freq, plan).join(F.broadcast(plan.select("column", "base_rows", "cur_rows")), "column")
+    known = sided_long(base, cur, cols).where("value is not null")
+    names = base.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _o int")
+    # one row per column, fitted once for the three places that read it
+    fitted = bucket_plan(known, max_categories)
+    plan = base.sparkSession.createDataFrame(fitted.collect(), fitted.schema)
+    counts = bucket_counts(known, plan).join(F.broadcast(plan.select("column", "base_rows", "cur_rows")), "column")
     bs = F.try_divide("base", "base_rows")  # an empty side has no shares, and so no index
     cs = F.try_divide("cur", "cur_rows")
     bs = F.when(bs == 0, ZERO_SHARE).otherwise(bs)
     cs = F.when(cs == 0, ZERO_SHARE).otherwise(cs)
     terms = counts.groupBy("column").agg(F.sum((cs - bs) * F.log(cs / bs)).alias("_psi"),
                                          F.count(F.lit(1)).alias("_nb"))
-    names = base.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _o int")
     out = (names.join(plan.drop("_o"), "column", "left").join(terms, "column", "left"))
     both = (F.coalesce(F.col("base_rows"), F.lit(0)) > 0) & (F.coalesce(F.col("cur_rows"), F.lit(0)) > 0)
     psi = F.when(both, F.col("_psi"))
@@ -103,14 +114,13 @@ def psi_by_column(base: DataFrame, cur: DataFrame, cols: list[str], threshold: f
 
 def distribution(base: DataFrame, cur: DataFrame, col: str, max_categories: int = 20) -> DataFrame:
     """Counts and shares per side and bucket, empty buckets included."""
-    freq = value_counts(sided_long(base, cur, [col]))
-    plan = bucket_plan(freq, max_categories)
-    counts = bucket_counts(freq, plan)
-    p = plan.first()
-    spark = base.sparkSession
+    known, spark = sided_long(base, cur, [col]).where("value is not null"), base.sparkSession
+    fitted = bucket_plan(known, max_categories)
+    p = fitted.first()
     if p is None:
         return spark.createDataFrame([], "side string, bucket int, lower double, upper double, "
                                          "rows long, share double")
+    counts = bucket_counts(known, spark.createDataFrame([p], fitted.schema))
     if p["method"] == "binned":
         k, lo, hi = p["_k"], p["_min"], p["_max"]
         w = (hi - lo) / k
@@ -138,17 +148,13 @@ def distribution(base: DataFrame, cur: DataFrame, col: str, max_categories: int
 
 def side_quantiles(frames: dict[str, DataFrame], col: str, qs: list[float]) -> DataFrame:
     """(column, side, quantile, value) with linear interpolation; NULL for an empty side."""
-    parts = []
-    for side, df in frames.items():
-        a = df.agg(F.percentile(_dbl(col), F.array(*[F.lit(q) for q in qs])).alias("_v"))
-        z = F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_v").alias("value")))
-        parts.append(a.select(z.alias("_z")).select(
-            F.lit(col).alias("column"), F.lit(side).alias("side"),
-            F.col("_z.quantile").alias("quantile"), F.col("_z.value").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sided = reduce(DataFrame.unionByName, (df.select(F.lit(side).alias("side"), _dbl(col).alias("value"))
+                                           for side, df in frames.items()))
+    spark = sided.sparkSession
+    wanted = spark.createDataFrame([(col, side, i, q) for side in frames for i, q in enumerate(qs)],
+                                   "column string, side string, _i int, quantile double")
+    return (wanted.join(exact_quantiles(sided, ["side"], qs), "side", "left")
+            .select("column", "side", "quantile", F.col("quantiles")[F.col("_i")].alias("value")))
 
 
 def column_summary(base: DataFrame, cur: DataFrame, cols: list[str]) -> DataFrame:
@@ -159,15 +165,15 @@ def column_summary(base: DataFrame, cur: DataFrame, cols: list[str]) -> DataFram
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.count_distinct("value").alias("distinct"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"))
     freq = (lf.filter(F.col("value").isNotNull()).groupBy("side", "column", "value")
             .agg(F.count(F.lit(1)).alias("_c"))
             .groupBy("side", "column")
             .agg(F.min_by(F.struct("value", "_c"), F.struct(-F.col("_c"), F.col("value"))).alias("_m")))
-    return (stats.join(rows, "side").join(freq, ["side", "column"], "left")
+    quartiles = exact_quantiles(lf, ["side", "column"], [0.25, 0.5, 0.75])
+    return (stats.join(rows, "side").join(freq, ["side", "column"], "left").join(quartiles, ["side", "column"], "left")
             .select("side", "column", "rows", "missing", "distinct", "mean", "std", "min",
-                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+                    *(F.col("quantiles")[i].alias(p) for i, p in enumerate(("p25", "p50", "p75"))),
                     "max", F.col("_m.value").alias("most_common"),
                     F.col("_m._c").cast("long").alias("most_common_rows"), "_o")
             .orderBy("side", "_o").drop("_o"))

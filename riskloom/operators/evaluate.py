@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.quantile import exact_quantiles
+
 AUC_RANGES = 1024
 
 
@@ -65,8 +67,9 @@ def precision_lift(scored: DataFrame, by: list[str], pct: float = 10.0, score: s
                    label: str = "label") -> DataFrame:
     """Default rate among rows scoring at or above the (100 - pct) percentile, and its lift."""
     q = 1.0 - pct / 100.0
-    thr = scored.groupBy(*by).agg(F.percentile(F.col(score), q).alias("threshold"))
-    j = scored.join(F.broadcast(thr), by)
+    thr = (exact_quantiles(scored.select(*by, F.col(score).alias("value")), by, [q])
+           .select(*by, F.col("quantiles")[0].alias("threshold")))
+    j = scored.join(F.broadcast(thr), by, "left")
     top = F.col(score) >= F.col("threshold")
     agg = j.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(top).alias("top_rows"),

@@ -21,6 +21,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.quantile import exact_quantiles
 from riskloom.schema import AVG_FE_COLUMNS, HIGH_VIF_FEATURES, MONITORED_FEATURES
 
 
@@ -116,37 +117,34 @@ def scaled(st: ColumnStats, x: Column) -> Column:
     return (x - st.mean) / st.std
 
 
-def fit(train: DataFrame, relative_error: float | None = None) -> list[ColumnStats]:
+def _quantiles(train: DataFrame, columns: dict[str, Column], qs: list[float]) -> dict[str, list[float]]:
+    """Quantiles of each expression that has values, by its name; a few numbers per column reach the driver."""
+    pairs = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), v.alias("value")) for c, v in columns.items())))
+    found = exact_quantiles(train.select(pairs.alias("_kv")).select("_kv.*"), ["column"], qs)
+    return {r["column"]: r["quantiles"] for r in found.collect()}
+
+
+def fit(train: DataFrame) -> list[ColumnStats]:
     """Fit fill values, clip bounds, log decisions and scaling moments on ``train``."""
     numeric = [r for r in RECIPES if r.grp != "passthrough"]
     stats = {c: ColumnStats(c, r.grp) for r in numeric for c in r.columns}
     cols = list(stats)
 
-    def pct(v, qs):
-        if relative_error is None:
-            return F.percentile(v, F.array(*[F.lit(q) for q in qs]))
-        return F.percentile_approx(v, F.array(*[F.lit(q) for q in qs]), int(1 / relative_error))
-
-    # 1. fill values
-    aggs = []
-    for r in numeric:
-        for c in r.columns:
-            aggs.append((F.percentile(_dbl(c), 0.5) if r.fill == "median" else F.mode(_dbl(c), True)).alias(c))
-    row = train.agg(*aggs).first()
-    for c in cols:
-        stats[c].fill = row[c]
-    # 2. clip bounds on filled values
-    aggs = []
+    # 1. fill values; columns filled with their mode hold small whole numbers
+    middle = _quantiles(train, {c: _dbl(c) for r in numeric if r.fill == "median" for c in r.columns}, [0.5])
+    common = train.agg(*(F.mode(_dbl(c), True).alias(c) for r in numeric if r.fill == "mode" for c in r.columns)).first()
     for r in numeric:
         for c in r.columns:
-            qs = [r.clip[1], r.clip[2]] if r.clip[0] == "pct" else [0.25, 0.75]
-            aggs.append(pct(filled(stats[c]), qs).alias(c))
-    row = train.agg(*aggs).first()
+            stats[c].fill = common[c] if r.fill == "mode" else middle.get(c, [None])[0]
+    # 2. clip bounds on filled values; one pass finds every quantile that some group wants
+    wanted = {r.grp: r.clip[1:] if r.clip[0] == "pct" else (0.25, 0.75) for r in numeric}
+    qs = sorted({q for own in wanted.values() for q in own})
+    bounds = _quantiles(train, {c: filled(stats[c]) for c in cols}, qs)
     for r in numeric:
         for c in r.columns:
-            q = row[c]
-            if q is None or q[0] is None:
+            if c not in bounds:
                 continue
+            q = [bounds[c][qs.index(w)] for w in wanted[r.grp]]
             if r.clip[0] == "pct":
                 stats[c].lower, stats[c].upper = q[0], q[1]
             else:

@@ -2,9 +2,8 @@
 
 The input is unpivoted once into (column, value) pairs and every statistic
 is a grouped aggregate over that long form, so all columns are profiled in
-one scan with map-side partial aggregation. Quantiles are exact
-(``percentile``, linear interpolation) unless a ``relative_error`` is given,
-in which case ``percentile_approx`` bounds memory per column.
+one scan with map-side partial aggregation. Quantiles are exact and linearly
+interpolated.
 
 Statistics that need a second pass (fences, medians) are fitted first as a
 small per-column table and broadcast back; that table has one row per
@@ -16,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.quantile import exact_quantiles
+
 
 def long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column, value double, _o column position) rows; NULL and NaN values stay as NULL."""
@@ -26,37 +27,33 @@ def long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     return stacked.select("_kv.column", "_kv._o", "_kv.value")
 
 
-def quantiles(value: Column, qs: list[float], relative_error: float | None = None) -> Column:
-    """Linear-interpolated quantiles of non-NULL values as an array column."""
-    if relative_error is None:
-        return F.percentile(value, F.array(*[F.lit(q) for q in qs]))
-    acc = max(1, int(round(1.0 / relative_error)))
-    return F.percentile_approx(value, F.array(*[F.lit(q) for q in qs]), acc)
+def medians(lf: DataFrame, name: str) -> DataFrame:
+    """(column, ``name``) with the median of each column that has values."""
+    return exact_quantiles(lf, ["column"], [0.5]).select("column", F.col("quantiles")[0].alias(name))
 
 
-def describe(df: DataFrame, cols: list[str], relative_error: float | None = None) -> DataFrame:
+def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column."""
     lf = long_form(df, cols)
-    q = quantiles(F.col("value"), [0.25, 0.5, 0.75], relative_error)
     agg = lf.groupBy("column", "_o").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        q.alias("_q"), F.max("value").alias("max"))
-    return agg.orderBy("_o").select(
+        F.max("value").alias("max"))
+    q = exact_quantiles(lf, ["column"], [0.25, 0.5, 0.75])
+    return agg.join(q, "column", "left").orderBy("_o").select(
         "column", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+        *(F.col("quantiles")[i].alias(p) for i, p in enumerate(("p25", "p50", "p75"))),
         "max")
 
 
-def _fences(lf: DataFrame, k: float, relative_error: float | None) -> DataFrame:
-    q = quantiles(F.col("value"), [0.25, 0.75], relative_error)
-    return (lf.groupBy("column").agg(q.alias("_q"))
-            .select("column", (F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("lower"),
-                    (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("upper")))
+def _fences(lf: DataFrame, k: float) -> DataFrame:
+    low, high = F.col("quantiles")[0], F.col("quantiles")[1]
+    return (exact_quantiles(lf, ["column"], [0.25, 0.75])
+            .select("column", (low - k * (high - low)).alias("lower"), (high + k * (high - low)).alias("upper")))
 
 
 def _outlier_counts(lf: DataFrame, bounds: DataFrame, is_out: Column) -> DataFrame:
-    joined = lf.join(F.broadcast(bounds), "column")
+    joined = lf.join(F.broadcast(bounds), "column", "left")
     out_val = F.when(is_out, F.col("value"))
     return joined.groupBy("column", "_o").agg(
         F.first("lower").alias("lower"), F.first("upper").alias("upper"),
@@ -64,11 +61,10 @@ def _outlier_counts(lf: DataFrame, bounds: DataFrame, is_out: Column) -> DataFra
         F.min(out_val).alias("min_outlier"), F.max(out_val).alias("max_outlier"))
 
 
-def outliers_iqr(df: DataFrame, cols: list[str], k: float = 1.5,
-                 relative_error: float | None = None) -> DataFrame:
+def outliers_iqr(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Fences p25 - k*IQR and p75 + k*IQR; values strictly outside are outliers."""
     lf = long_form(df, cols)
-    bounds = _fences(lf, k, relative_error)
+    bounds = _fences(lf, k)
     v = F.col("value")
     c = _outlier_counts(lf, bounds, (v < F.col("lower")) | (v > F.col("upper")))
     return c.orderBy("_o").select(
@@ -108,7 +104,7 @@ def rare_values(df: DataFrame, cols: list[str], share: float = 0.01) -> DataFram
     col_stats = freq.groupBy("column").agg(
         F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("distinct"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    med = long_form(df, cols).groupBy("column").agg(F.percentile("value", 0.5).alias("median"))
+    med = medians(long_form(df, cols), "median")
     ctx = col_stats.join(med, "column")
     return (freq.join(F.broadcast(ctx), "column")
             .filter(F.col("rows") < share * F.col("_n"))
@@ -133,11 +129,9 @@ def rule_violations(df: DataFrame, limits: dict[str, int]) -> DataFrame:
 def outliers_mad(df: DataFrame, cols: list[str], z: float = 3.5) -> DataFrame:
     """Modified z-score outliers: |0.6745 (x - median) / MAD| > z; none when MAD is 0."""
     lf = long_form(df, cols)
-    med = lf.groupBy("column").agg(F.percentile("value", 0.5).alias("median"))
-    dev = lf.join(F.broadcast(med), "column").withColumn("_d", F.abs(F.col("value") - F.col("median")))
-    mad = dev.groupBy("column").agg(F.first("median").alias("median"),
-                                    F.percentile("_d", 0.5).alias("mad"))
-    j = lf.join(F.broadcast(mad), "column")
+    med = medians(lf, "median")
+    away = lf.join(F.broadcast(med), "column").select("column", F.abs(F.col("value") - F.col("median")).alias("value"))
+    j = lf.join(F.broadcast(med.join(medians(away, "mad"), "column")), "column", "left")
     v = F.col("value")
     is_out = (F.col("mad") != 0) & (F.abs(0.6745 * (v - F.col("median")) / F.col("mad")) > z)
     return (j.groupBy("column", "_o")
@@ -182,10 +176,9 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """
     v = F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double"))
     vals = df.select(v.alias("v")).filter(F.col("v").isNotNull())
-    fit = vals.agg(F.min("v").alias("a"), F.max("v").alias("b"),
-                   F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).first()
-    a, b = fit["a"], fit["b"]
-    q = fit["q"] or [None, None, None]
+    a, b = vals.agg(F.min("v"), F.max("v")).first()
+    fitted = exact_quantiles(long_form(df, [col]), ["column"], [0.25, 0.5, 0.75]).first()
+    q = fitted["quantiles"] if fitted else [None, None, None]
     spark = df.sparkSession
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if a is None:

@@ -328,10 +328,9 @@ def _stat_rows(fr: Frames, model: str) -> list[tuple]:
 def _compute_stat_rows(fr: Frames, model: str) -> list[tuple]:
     def stats(df, col):
         v = F.col(col).cast("double")
-        r = df.agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                   F.percentile(v, F.array(F.lit(0.05), F.lit(0.95))).alias("q")).first()
-        q = r["q"] or [None, None]
-        return {"mean": r["mean"], "std": r["std"], "p05": q[0], "p95": q[1]}
+        r = df.agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("std")).first()
+        low, high = Dr.side_quantiles({Dr.CUR: df}, col, [0.05, 0.95]).orderBy("quantile").collect()
+        return {"mean": r["mean"], "std": r["std"], "p05": low["value"], "p95": high["value"]}
 
     def mean_row(suite, col, b, c):
         lo = hi = None
