@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.profile import long_form
 from riskloom.operators.quantile import exact_quantiles
 
 BASE, CUR = "baseline", "current"
@@ -33,10 +34,7 @@ def _dbl(c: str) -> Column:
 def sided_long(base: DataFrame, cur: DataFrame, cols: list[str]) -> DataFrame:
     """(side, column, _o, value) rows for both frames."""
     def one(df: DataFrame, side: str) -> DataFrame:
-        arr = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i).alias("_o"), _dbl(c).alias("value"))
-                        for i, c in enumerate(cols)])
-        return df.select(F.lit(side).alias("side"), F.explode(arr).alias("_kv")).select(
-            "side", "_kv.column", "_kv._o", "_kv.value")
+        return long_form(df, cols).select(F.lit(side).alias("side"), "column", "_o", "value")
     return one(base, BASE).unionByName(one(cur, CUR))
 
 

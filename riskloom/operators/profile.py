@@ -20,11 +20,11 @@ from riskloom.operators.quantile import exact_quantiles
 
 def long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column, value double, _o column position) rows; NULL and NaN values stay as NULL."""
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.lit(i).alias("_o"),
-                 F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("value"))
-        for i, c in enumerate(cols)])).alias("_kv"))
-    return stacked.select("_kv.column", "_kv._o", "_kv.value")
+    # one plain array and a lookup by position keep the plan small for wide tables
+    values = ", ".join(f"cast(`{c}` as double)" for c in cols)
+    return (df.select(F.expr(f"posexplode(array({values})) as (_o, value)"))
+            .select(F.element_at(F.lit(cols), F.col("_o") + 1).alias("column"), "_o",
+                    F.nanvl("value", F.lit(None).cast("double")).alias("value")))
 
 
 def medians(lf: DataFrame, name: str) -> DataFrame:
