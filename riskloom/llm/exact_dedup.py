@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import map_texts, saved, text_bytes
@@ -20,6 +20,7 @@ from riskloom.llm.common import map_texts, saved, text_bytes
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 998_244_353)
 CHUNK = 1 << 16
+SHARES = 16  # tasks that a group of copies is dealt to in every join
 _POWERS = {}
 
 
@@ -57,6 +58,16 @@ def text_hash(text: bytes) -> int:
     return total[0] << 31 | total[1]
 
 
+def _share() -> Column:
+    """The share of its group that a document belongs to."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))
+
+
+def _for_each_share(groups: DataFrame) -> DataFrame:
+    """One row per share of every group, for joins on the group and ``share``."""
+    return groups.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+
+
 def find_exact_duplicates(docs: DataFrame, print_bits: int = 62) -> DataFrame:
     """One row per document with its group of equal texts.
 
@@ -74,27 +85,28 @@ def find_exact_duplicates(docs: DataFrame, print_bits: int = 62) -> DataFrame:
         yield row["doc_id"], text_hash(text) & mask, len(text), hashlib.sha256(text).hexdigest()
 
     found = saved(map_texts(texts, prints, "doc_id long, print long, n_bytes long, text_sha256 string"))
-    # equal fingerprints: every chunk must have one content only. The smallest and largest
-    # content are kept per task first, so a group of any size sends little.
+    # equal fingerprints: every chunk must have one content only. Copies are dealt to several
+    # tasks, which keep the smallest and largest content, so a group of any size sends little.
     repeated = saved(found.groupBy("print", "n_bytes").agg(F.count("*").alias("n")).where("n > 1").select("print", "n_bytes"))
 
     def pieces(row: dict) -> Iterator[tuple]:
         text = row["text"].lower()
         key = text_hash(text) & mask
         for number, chunk in enumerate(chunks(text)):
-            yield key, len(text), number, chunk
+            yield key, len(text), row["doc_id"], number, chunk
 
-    content = map_texts(texts, pieces, "print long, n_bytes long, number int, chunk binary")
-    clashes = (content.join(repeated, ["print", "n_bytes"], "left_semi")
+    content = (map_texts(texts, pieces, "print long, n_bytes long, doc_id long, number int, chunk binary")
+               .withColumn("share", _share()).drop("doc_id"))
+    clashes = (content.join(_for_each_share(repeated), ["print", "n_bytes", "share"], "left_semi")
                .groupBy("print", "n_bytes", "number").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
                .where("low <> high").select("print", "n_bytes").distinct().withColumn("clash", F.lit(True)))
     # texts that only share a fingerprint are told apart by their digest
-    exact = (found.join(saved(clashes), ["print", "n_bytes"], "left")
+    exact = (found.withColumn("share", _share()).join(_for_each_share(saved(clashes)), ["print", "n_bytes", "share"], "left")
              .withColumn("part", F.when(F.col("clash"), F.col("text_sha256")).otherwise("")))
     key = ["print", "n_bytes", "part"]
     groups = (exact.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1"))
-    return (exact.join(saved(groups), key, "left")
+    return (exact.join(_for_each_share(saved(groups)), [*key, "share"], "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
                     (F.col("doc_id") == F.coalesce("keep_id", "doc_id")).alias("kept"), "text_sha256"))
