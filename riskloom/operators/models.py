@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
     GBTClassifier, LogisticRegression, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,3 +192,36 @@ def importances(pm: PipelineModel) -> list[float]:
         return [float(x) for x in m.featureImportances.toArray()]
     return [abs(float(x)) for x in m.coefficients.toArray()]
 
+
+def permutation_drop(model, rows: DataFrame, inputs: list[str], repeats: int = 10, seed: int = 42,
+                     keys=KEYS) -> DataFrame:
+    """Accuracy at threshold 0.5 that ``model`` loses when one input takes values of other rows.
+
+    Each repeat pairs every row with a random row, and that pairing serves all
+    inputs. Values are swapped and scored in the stage that pairs the rows, and
+    only where they differ, as nothing else can change a prediction. Returns
+    (feature, importance_mean, importance_std) in the order of ``inputs``;
+    without rows every value is 0.
+    """
+    def right(df: DataFrame) -> DataFrame:
+        hit = (vector_to_array("probability")[1] > 0.5).cast("int") == F.col("label")
+        return model.transform(df).withColumn("_hit", F.coalesce(hit, F.lit(False)).cast("int"))
+
+    own = F.array(*[F.col(c).cast("double") for c in inputs])
+    base = (right(rows.select(*keys, "label", own.alias("_own"), array_to_vector(own).alias("features")))
+            .select(*keys, "label", "_own", F.col("_hit").alias("_before_hit")).checkpoint())
+    n, each = base.count(), F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("_repeat")
+    givers = (label_rank(base.select(each, *keys, "_own"), "_repeat", seed, ["_repeat", *keys])
+              .select("_repeat", "_rank", F.col("_own").alias("_other")))
+    takers = (label_rank(base.withColumn("_all", F.lit(0)), "_all", seed, keys)
+              .select(each, "_rank", "label", "_own", "_before_hit"))
+    differs = F.filter(F.sequence(F.lit(0), F.lit(len(inputs) - 1)), lambda i: F.get("_own", i) != F.get("_other", i))
+    swapped = F.transform("_own", lambda x, i: F.when(i == F.col("_input"), F.get("_other", i)).otherwise(x))
+    moved = (takers.join(givers, ["_repeat", "_rank"]).select("*", F.explode(differs).alias("_input"))
+             .select("_repeat", "_input", "label", "_before_hit", array_to_vector(swapped).alias("features")))
+    lost = right(moved).groupBy("_input", "_repeat").agg((F.sum(F.col("_before_hit") - F.col("_hit")) / n).alias("_lost"))
+    names = rows.sparkSession.createDataFrame(list(enumerate(inputs)), "_input int, feature string")
+    drop = F.coalesce("_lost", F.lit(0.0))
+    return (names.select("*", each).join(lost, ["_input", "_repeat"], "left").groupBy("_input", "feature")
+            .agg(F.avg(drop).alias("importance_mean"), F.stddev_pop(drop).alias("importance_std"))
+            .orderBy("_input").drop("_input"))

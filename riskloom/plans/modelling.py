@@ -13,7 +13,6 @@ import hashlib
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -255,44 +254,9 @@ def coefficient_importance(spark: SparkSession, data_dir: str, run_date: str = D
 
 
 def _permutation(tr: Training, pm: PipelineModel, repeats: int, seed: int) -> DataFrame:
-    """Mean and deviation of test accuracy lost when one input is permuted among test rows.
-
-    All (input, repeat) permutations are scored in one distributed job: test
-    rows are replicated per (input, repeat), each copy takes the input's
-    value from the row at the same rank of a seeded shuffle.
-    """
-    test = tr.prepared.filter(F.col("split") == "test").drop("split")
-    n_inputs = len(PP.OUTPUT_COLUMNS)
-    test = test.withColumn("_feat", F.array(*[F.col(c) for c in PP.OUTPUT_COLUMNS]))
-    base = M.score_prepared(pm, test).select(
-        F.avg(((F.col("probability") > 0.5).cast("int") == F.col("label")).cast("double")).alias("acc")).first()["acc"]
-    if base is None:
-        return tr.spark.createDataFrame([(c, 0.0, 0.0) for c in PP.OUTPUT_COLUMNS],
-                                        "feature string, importance_mean double, importance_std double")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(n_inputs * repeats - 1))).alias("_id")
-    rep = (test.select(*KEYS, "label", "_feat", copies)
-           .withColumn("_j", (F.col("_id") % n_inputs).cast("int"))
-           .withColumn("_r", F.floor(F.col("_id") / n_inputs).cast("int")).drop("_id"))
-    w_src = Window.partitionBy("_j", "_r").orderBy(*KEYS)
-    w_dst = Window.partitionBy("_j", "_r").orderBy(F.xxhash64(F.lit(seed), "_j", "_r", *KEYS), *KEYS)
-    ranked = (rep.withColumn("_src", F.row_number().over(w_src))
-              .withColumn("_dst", F.row_number().over(w_dst)))
-    donors = ranked.select("_j", "_r", F.col("_dst").alias("_src"),
-                           F.element_at("_feat", F.col("_j") + 1).alias("_v"))
-    permuted = (ranked.join(donors, ["_j", "_r", "_src"])
-                .withColumn("_feat", F.transform("_feat", lambda x, i: F.when(i == F.col("_j"), F.col("_v"))
-                                                 .otherwise(x))))
-    feats = permuted.withColumn("features", array_to_vector("_feat"))
-    pred = pm.stages[-1].transform(feats).withColumn("_p", vector_to_array("probability")[1])
-    acc = pred.groupBy("_j", "_r").agg(
-        F.avg(((F.col("_p") > 0.5).cast("int") == F.col("label")).cast("double")).alias("_acc"))
-    drop = acc.groupBy("_j").agg(F.avg(F.lit(base) - F.col("_acc")).alias("importance_mean"),
-                                 F.stddev_pop(F.lit(base) - F.col("_acc")).alias("importance_std"))
-    names = tr.spark.createDataFrame(list(enumerate(PP.OUTPUT_COLUMNS)), "_j int, feature string")
-    return (names.join(drop, "_j", "left")
-            .select("feature", F.coalesce("importance_mean", F.lit(0.0)).alias("importance_mean"),
-                    F.coalesce("importance_std", F.lit(0.0)).alias("importance_std"), "_j")
-            .orderBy("_j").drop("_j"))
+    """Mean and deviation of test accuracy lost when one input is permuted among test rows."""
+    test = tr.prepared.filter(F.col("split") == "test")
+    return M.permutation_drop(pm.stages[-1], test, PP.OUTPUT_COLUMNS, repeats, seed)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN,
@@ -472,13 +436,18 @@ def _write_scores(spark: SparkSession, data_dir: str, scores: DataFrame, version
 
 
 def score_month(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN, kind: str = "boosted",
-                model_run_date: str | None = None) -> DataFrame:
-    """Score the training window and the run month with a saved model and store the scores."""
+                model_run_date: str | None = None, stores: str | None = None) -> DataFrame:
+    """Score the training window and the run month with a saved model and store the scores.
+
+    Features are built from the source tables. With ``stores``, a folder that
+    the monthly data run has written, they are read from its feature store or,
+    if that is absent, from its training table.
+    """
     d = _d(run_date)
     pm = ensure_model(spark, data_dir, model_run_date or run_date, kind)
     version = version_name(kind, model_run_date or run_date)
-    t = Tables(spark, data_dir)
-    rows = t.feature_store
+    rows = (Tables(spark, data_dir).feature_store if stores is None else
+            store.scan_first_available(spark, [os.path.join(stores, name) for name in ("feature_store", "training_table")]))
     dcol = F.col("snapshot_date")
     data_type = (F.when((dcol >= F.lit(add_months(d, -14))) & (dcol < F.lit(add_months(d, -2))), "training")
                  .when(dcol == F.lit(d), "current"))
