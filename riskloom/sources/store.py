@@ -45,10 +45,17 @@ def source_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop file system; a failing file system raises its own error."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return _file_system(spark, path).exists(_path(spark, path))
 
 
 def write_partition(df: DataFrame, path: str, partition: list[str] | None = None, **values) -> None:
@@ -81,6 +88,37 @@ def write_snapshot(df: DataFrame, path: str, partition: str | list[str] = "snaps
      .parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition: str = "snapshot_date") -> None:
+    """Replace the partitions present in ``df``, which may hold rows read from ``path`` itself.
+
+    The new rows are written beside the store first. If the job stops while
+    partitions are replaced, ``finish_replacement`` completes it from there.
+    """
+    spark, change = df.sparkSession, f"{path}_changes/{uuid.uuid4().hex}"
+    df.write.parquet(change)
+    write_snapshot(spark.read.schema(df.schema).parquet(change), path, partition)
+    _file_system(spark, change).delete(_path(spark, change), True)
+
+
+def _unfinished(spark: SparkSession, path: str) -> list[str]:
+    """Complete sets of new rows beside the store that a stopped job has left, oldest first."""
+    folder = f"{path}_changes"
+    if not exists(spark, folder):
+        return []
+    left = sorted((s.getModificationTime(), s.getPath().toString())
+                  for s in _file_system(spark, folder).listStatus(_path(spark, folder)))
+    return [change for _, change in left
+            if exists(spark, f"{change}/_SUCCESS") and not exists(spark, f"{change}/_SETTLED")]
+
+
+def finish_replacement(spark: SparkSession, path: str, partition: str = "snapshot_date", apply: bool = True) -> None:
+    """Put the rows in place that a stopped ``replace_partitions`` has left; with ``apply`` off, only forget them."""
+    for change in _unfinished(spark, path):
+        if apply:
+            write_snapshot(spark.read.parquet(change), path, partition)
+        _file_system(spark, change).create(_path(spark, f"{change}/_SETTLED")).close()
+
+
 def write_store(df: DataFrame, path: str, max_rows: int = 50000,
                 partition: str | None = None) -> None:
     """Replace a whole store, capping rows per file."""

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import clean
@@ -84,3 +85,23 @@ def test_process_month_rerun_is_idempotent(spark, sf001):
     ledger = clean.clean_ledger(read_table(spark, sf001, "loan_ledger"))
     assert silver["lms"] == ledger.filter(F.col("snapshot_date") == dt.date(2024, 2, 1)).count()
     assert os.path.isdir(monthly.lake_root(spark, sf001))
+
+
+def test_a_stopped_merge_loses_no_older_row(spark, sf001, tmp_path, monkeypatch):
+    raw = read_table(spark, sf001, "loan_ledger")
+    path, cutoff = str(tmp_path / "silver"), F.to_timestamp(F.lit("2024-06-01 00:00:00"))
+    monthly.init_ledger_store(spark, path, raw.filter(F.col("ingested_at") < cutoff))
+    batch = raw.filter(F.col("ingested_at") >= cutoff)
+
+    def stopped(df, path, partition="snapshot_date"):
+        """Loses the rows of the months, as a stop between removing old files and placing new ones does."""
+        df.limit(0).write.mode("overwrite").partitionBy(partition).parquet(path)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(monthly.store, "write_snapshot", stopped)
+        with pytest.raises(InterruptedError):
+            monthly.merge_ledger(spark, path, raw)
+    monthly.merge_ledger(spark, path, batch)
+    merged = spark.read.schema(monthly.stored_ledger_schema(spark)).parquet(path)
+    assert _rows(merged, SILVER_LEDGER_COLUMNS) == _rows(clean.clean_ledger(raw), SILVER_LEDGER_COLUMNS)
