@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.profile import long_form
@@ -110,6 +110,16 @@ def psi_by_column(base: DataFrame, cur: DataFrame, cols: list[str], threshold: f
     ).orderBy("_o").drop("_o")
 
 
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Number the buckets in value order: inside each range slice, plus the buckets of earlier slices."""
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (counts.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")))
+    inside = F.row_number().over(Window.partitionBy("_slice").orderBy("bucket"))
+    return (counts.withColumn("_inside", inside).join(F.broadcast(starts), "_slice")
+            .select("bucket", (F.col("_start") + F.col("_inside")).cast("int").alias("_pos")))
+
+
 def distribution(base: DataFrame, cur: DataFrame, col: str, max_categories: int = 20) -> DataFrame:
     """Counts and shares per side and bucket, empty buckets included."""
     known, spark = sided_long(base, cur, [col]).where("value is not null"), base.sparkSession
@@ -127,10 +137,8 @@ def distribution(base: DataFrame, cur: DataFrame, col: str, max_categories: int
                                      (F.lit(lo) + F.col("id") * F.lit(w)).alias("lower"),
                                      (F.lit(lo) + (F.col("id") + 1) * F.lit(w)).alias("upper"))
     else:
-        keys = (counts.select("bucket").distinct()
-                .select("bucket", F.col("bucket").alias("lower"), F.col("bucket").alias("upper")))
-        from pyspark.sql import Window
-        keys = keys.withColumn("_pos", F.row_number().over(Window.orderBy("bucket")))
+        counts = counts.repartitionByRange("bucket").withColumn("_slice", F.spark_partition_id()).checkpoint()
+        keys = _numbered(counts).select("bucket", "_pos", F.col("bucket").alias("lower"), F.col("bucket").alias("upper"))
     filled = keys.join(counts.select("bucket", "base", "cur"), "bucket", "left")
     sides = F.explode(F.array(
         F.struct(F.lit(BASE).alias("side"), F.coalesce("base", F.lit(0)).alias("rows"),
