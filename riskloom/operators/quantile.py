@@ -23,13 +23,13 @@ def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float]) -> Data
 
     NULL and NaN values are left out; a group without any other value has no
     row. ``keys`` must name few groups, such as columns or sides of a
-    comparison: one small row for each is fitted at once and broadcast.
+    comparison: one small row for each is fitted and broadcast.
     """
     known = values.select(*keys, F.col("value").cast("double").alias("value")).where("value is not null and not isnan(value)")
     around = sorted({min(max(q + d, 0.0), 1.0) for q in qs for d in (-MARGIN, MARGIN)})
-    fitted = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                      F.percentile_approx("value", around, ACCURACY).alias("_cuts"))
-    cuts = values.sparkSession.createDataFrame(fitted.collect(), fitted.schema)  # both later passes read them
+    # both later passes read the cuts, and Spark reuses their one broadcast
+    cuts = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                    F.percentile_approx("value", around, ACCURACY).alias("_cuts"))
     part = reduce(add, ((F.col("value") > F.col("_cuts")[i]).cast("int") for i in range(len(around))))
     parted = known.join(F.broadcast(cuts), keys).select(*keys, "_n", "value", part.alias("_part"))
 
