@@ -54,3 +54,23 @@ def test_importance_names_every_input_once(spark, sf001):
     assert [r.importance_rank for r in rows] == list(range(1, 81)) and len({r.feature for r in rows}) == 80
     assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)
     assert found.where(F.col("importance") < 0).count() == 0
+
+
+def test_backfill_stops_six_months_before_the_last_label(spark, sf001):
+    found = modelling.score_backfill(spark, sf001, kind="logistic").collect()
+    tables = Tables(spark, sf001)
+    last = tables.labels.agg(F.add_months(F.max("snapshot_date"), -6)).first()[0]
+    expected = tables.feature_store.where(F.col("snapshot_date").between("2023-01-01", F.lit(last))).select(*models.KEYS)
+    assert {(r.Customer_ID, r.snapshot_date) for r in found} == {tuple(r) for r in expected.collect()}
+    assert all(r.data_type == "training" and 0 <= r.model_predictions <= 1 for r in found)
+
+
+def test_importance_groups_cover_all_inputs(spark, sf001):
+    tree = {r.feature: r for r in modelling.tree_importance(spark, sf001).collect()}
+    assert sum(r.importance for r in tree.values()) == pytest.approx(1)
+    groups = modelling.importance_by_group(spark, sf001).collect()
+    assert sum(g.features for g in groups) == 80
+    for g in groups:
+        own = [r.importance for r in tree.values() if r.grp == g.grp]
+        assert len(own) == g.features and g.mean_importance == pytest.approx(sum(own) / len(own))
+        assert tree[g.top_feature].importance == max(own)
