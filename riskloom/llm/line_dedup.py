@@ -1,18 +1,20 @@
 """Remove lines that other documents have too, exactly or with a few edits.
 
-Lines within ``max_edits`` edits are found by segments: a line cut into
-``max_edits + 1`` segments keeps at least one of them unchanged. Every line
-stores its own segments and asks for the substrings at which a segment of an
-equally long or shorter line can stand. What meets is compared by edit
-distance, in a band of bits along the diagonal.
+Lines within ``k`` edits are found by segments: a line cut into ``k + 1``
+segments keeps at least one of them unchanged. Every line stores its own
+segments and asks for those of equally long or shorter lines, wherever they may
+have moved. What meets is compared by edit distance, in a band of bits along
+the diagonal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 from riskloom.llm.common import map_texts, saved, text_bytes
 
 SEED = 42
-LETTERS = 32
 SEEN_LINES = 1 << 20
+CHUNK = 1 << 17  # characters that are read at once
+STEP = 0x9E3779B97F4A7C15
 
 
 def line_key(line: str | bytes) -> int:
@@ -30,6 +33,11 @@ def line_key(line: str | bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def allowed_edits(length: int) -> int:
+    """Edits within which two lines count as one: 1 at 30 characters, then one more for every ten, 8 (a replaced word) from 100 on."""
+    return min(8, max(1, (length - 20) // 10))
+
+
 def segments(length: int, max_edits: int) -> list[tuple[int, int]]:
     """Start and size of the ``max_edits + 1`` nearly equal segments of a line."""
     parts = max_edits + 1
@@ -37,29 +45,89 @@ def segments(length: int, max_edits: int) -> list[tuple[int, int]]:
     return [(start, end - start) for start, end in zip([0, *ends], ends)]
 
 
-def stored_segments(line: str, max_edits: int) -> Iterator[int]:
-    for i, (start, size) in enumerate(segments(len(line), max_edits)):
-        yield line_key(f"{len(line)}:{i}:{line[start:start + size]}")
-
+@lru_cache(maxsize=1 << 14)
+def _places(length: int, max_edits: int | None) -> np.ndarray:
+    """Where a line of this length is read: rows of (asked, segment name, first place, doublings, run).
 
-def asked_segments(line: str, max_edits: int) -> Iterator[int]:
-    """Substrings that may equal a segment of a line that is up to ``max_edits`` shorter.
-
-    With ``i`` segments on the left, a shift of more than ``i`` would need more
-    edits there than an earlier segment leaves open; the same holds on the right.
+    Lines whose lengths share their leading four bits are cut alike, so a line
+    asks for one or two cuts only. If fewer edits than segments separate two
+    lines, some segment ``i`` is unchanged and has exactly ``i`` edits on its
+    left. It has then moved by at most ``i``, and to the left by no more than
+    the edits that remain on its right, as the asking line is not the shorter one.
     """
-    for length in range(max(1, len(line) - max_edits), len(line) + 1):
-        longer = len(line) - length
-        for i, (start, size) in enumerate(segments(length, max_edits)):
-            right = max_edits - i
-            for at in range(max(0, start - i, start + longer - right), min(len(line) - size, start + i, start + longer + right) + 1):
-                yield line_key(f"{length}:{i}:{line[at:at + size]}")
-
-
-def letter_bits(line: str) -> int:
-    """Parity of how often each of 32 letter classes occurs; one edit changes at most two of them."""
-    odd = np.bincount(np.frombuffer(line.encode("utf-32-le"), dtype=np.int32) & (LETTERS - 1), minlength=LETTERS) & 1
-    return int(np.packbits(odd.astype(np.uint8)).view(np.int32)[0])
+    def cut(of: int) -> tuple[int, int]:
+        spare = max(0, of.bit_length() - 4)
+        return of >> spare << spare, allowed_edits(of) if max_edits is None else max_edits
+
+    rows, own = [], cut(length)
+    most = own[1]
+    asked = sorted({cut(of) for of in range(max(1, length - most), length + 1) if length - of <= cut(of)[1]})
+    for asks, (base, limit) in [(0, own), *((1, c) for c in asked)]:
+        for i, (start, size) in enumerate(segments(base, limit)):
+            doublings = max(1, size // 2).bit_length() - 1
+            run = size - (1 << doublings) + 1 if size else 0
+            name = line_key(f"{base}:{limit}:{i}")
+            moved = range(-min(i, limit - i), i + 1) if asks else range(1)
+            rows += [(asks, name, start + m, doublings, run) for m in moved if 0 <= start + m <= length - size]
+    return np.array(rows, dtype=np.int64).reshape(-1, 5)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count + 1, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+def line_segments(lines: list[str], max_edits: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of segments: (line number, whether it is asked for, hash).
+
+    Of each segment only a run counts that starts at the smallest three-letter
+    hash of its first part. Neighbouring places mostly agree on that start, so
+    a segment that may have moved costs few hashes.
+    """
+    sizes = np.array([len(x) for x in lines])
+    letters = np.frombuffer("".join(lines).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    total = len(letters)
+    plans = [_places(n, max_edits) for n in sizes.tolist()]
+    owner = np.repeat(np.arange(len(lines)), [len(p) for p in plans])
+    asked, name, place, doublings, run = np.concatenate(plans).T
+    place = place + (np.cumsum(sizes) - sizes)[owner]
+
+    ahead = np.concatenate([letters, np.zeros(2, np.uint64)])
+    grams = (ahead[:-2] * np.uint64(0x9E3779B1) + ahead[1:-1] * np.uint64(0x85EBCA77) + ahead[2:] * np.uint64(0xC2B2AE3D)) * np.uint64(STEP)
+    least = np.append(grams >> np.uint64(32) << np.uint64(31) | np.arange(total, dtype=np.uint64), np.uint64(total))
+    start = np.empty(len(place), dtype=np.int64)
+    for level in range(int(doublings.max()) + 1):
+        at = np.flatnonzero(doublings == level)
+        start[at] = (least[place[at]] & np.uint64((1 << 31) - 1)).astype(np.int64)
+        half = 1 << level
+        least[:-half] = np.minimum(least[:-half], least[half:])
+
+    sums = np.zeros(total + 1, dtype=np.uint64)
+    np.cumsum((letters + np.uint64(1)) * _powers(STEP, total)[:total], dtype=np.uint64, out=sums[1:])
+    back = _powers(pow(STEP, -1, 1 << 64), total)
+    value = (sums[start + run] - sums[start]) * back[start]
+    value = (value ^ value >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + name.astype(np.uint64)
+    new = np.ones(len(value), dtype=bool)
+    new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1]) | (asked[1:] != asked[:-1])
+    return owner[new], asked[new] == 1, value[new].view(np.int64)
+
+
+def stored_segments(line: str, max_edits: int | None) -> set[int]:
+    _, asked, found = line_segments([line], max_edits)
+    return set(found[~asked].tolist())
+
+
+def asked_segments(line: str, max_edits: int | None) -> set[int]:
+    """Hashes of which one is stored for every line that is not longer and within the allowed edits."""
+    _, asked, found = line_segments([line], max_edits)
+    return set(found[asked].tolist())
+
+
+def letter_counts(line: str) -> int:
+    """How often each of eight letter classes occurs, a byte each; one edit changes at most two of them by one."""
+    counts = np.bincount(np.frombuffer(line.encode("utf-32-le"), dtype=np.int32) & 7, minlength=8)
+    return int(counts.astype(np.uint8).view(np.int64)[0])
 
 
 def within_edits(a: str, b: str, max_edits: int) -> bool:
@@ -86,26 +154,41 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
     return bool(reached[-1] >> (len(b) - len(a) + max_edits) & 1)
 
 
-def _near_lines(docs: DataFrame, owners: DataFrame, min_chars: int, max_edits: int) -> DataFrame:
-    """Keys of lines that are within ``max_edits`` edits of another line that appears earlier."""
+def _near_lines(docs: DataFrame, owners: DataFrame, min_chars: int, max_edits: int | None) -> DataFrame:
+    """Keys of lines that are within the allowed edits of another line that appears earlier."""
     texts, seen = docs.select("doc_id", text_bytes()), set()
 
-    def rows(row: dict) -> Iterator[tuple]:
-        for raw in row["text"].split(b"\n"):
-            if len(raw) < min_chars or (key := line_key(raw)) in seen or len(line := raw.decode()) < min_chars:
-                continue
-            if len(seen) >= SEEN_LINES:
-                seen.clear()
-            seen.add(key)
-            letters = letter_bits(line)
-            yield from ((True, s, key, letters) for s in stored_segments(line, max_edits))
-            yield from ((False, s, key, letters) for s in asked_segments(line, max_edits))
-
-    found = map_texts(texts, rows, "stored boolean, segment long, key long, letters int").repartition("segment").distinct()
+    def found_in(keys: list[int], lines: list[str]) -> pa.RecordBatch:
+        number, asked, segment = line_segments(lines, max_edits)
+        columns = [~asked, segment, np.array(keys)[number], np.array([letter_counts(x) for x in lines])[number]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["stored", "segment", "key", "letters"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, lines, held = [], [], 0
+        for text in (x.as_py() for batch in batches for x in batch.column("text")):
+            for raw in text.split(b"\n"):
+                if len(raw) < min_chars or (key := line_key(raw)) in seen or len(line := raw.decode()) < min_chars:
+                    continue
+                if len(seen) >= SEEN_LINES:
+                    seen.clear()
+                seen.add(key)
+                keys.append(key)
+                lines.append(line)
+                held += len(line)
+                if held >= CHUNK:
+                    yield found_in(keys, lines)
+                    keys, lines, held = [], [], 0
+        if lines:
+            yield found_in(keys, lines)
+
+    found = texts.mapInArrow(read, "stored boolean, segment long, key long, letters long").repartition("segment").distinct()
     # the same shuffled rows serve both sides: a condition on one side alone would make two shuffles of them
-    alike = F.bit_count(F.col("asked.letters").bitwiseXOR(F.col("kept.letters"))) <= 2 * max_edits
+    most = allowed_edits(1 << 30) if max_edits is None else max_edits
+    count = lambda side, i: F.shiftright(f"{side}.letters", 8 * i).bitwiseAND(F.lit(255))
+    apart = [F.abs(count("asked", i) - count("kept", i)) for i in range(8)]
+    alike = sum((F.least(x, F.lit(256) - x) for x in apart[1:]), F.least(apart[0], F.lit(256) - apart[0])) <= 2 * most
     pairs = saved(found.alias("asked").join(found.alias("kept"), F.col("asked.segment") == F.col("kept.segment"))
-                  .where(alike & (F.col("kept.stored") > F.col("asked.stored")) & (F.col("asked.key") != F.col("kept.key")))
+                  .where((F.col("kept.stored") > F.col("asked.stored")) & (F.col("asked.key") != F.col("kept.key")) & alike)
                   .select(F.least("asked.key", "kept.key").alias("a"), F.greatest("asked.key", "kept.key").alias("b")).distinct())
 
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(owners, "key")
@@ -125,17 +208,19 @@ def _near_lines(docs: DataFrame, owners: DataFrame, min_chars: int, max_edits: i
         "later", F.when(F.col("a_at") < F.col("b_at"), F.col("b")).otherwise(F.col("a"))).select("later", "a_line", "b_line")
 
     def verified(row: dict) -> Iterator[tuple]:
-        if within_edits(row["a_line"], row["b_line"], max_edits):
+        a, b = row["a_line"], row["b_line"]
+        if within_edits(a, b, allowed_edits(min(len(a), len(b))) if max_edits is None else max_edits):
             yield (row["later"],)
 
     return map_texts(met, verified, "key long").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 30, max_edits: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 30, max_edits: int | None = None) -> DataFrame:
     """Keep each line of at least ``min_chars`` characters only where it appears first.
 
     The document with the smallest ``doc_id`` keeps an exactly repeated line,
-    once. A line within ``max_edits`` edits of an earlier one goes everywhere.
+    once. A line within ``max_edits`` edits of an earlier one goes everywhere;
+    by default the number grows with the shorter line (``allowed_edits``).
     Shorter lines stay. Returns every row of ``docs`` with its new ``text``
     and ``dropped_lines``; a null text stays null. Rows that share a ``doc_id``
     count as one document.

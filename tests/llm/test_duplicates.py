@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import exact_dedup, fingerprints, line_dedup, near_dedup
 from riskloom.llm.components import connected_components
+from tests.llm.conftest import prose
 
 
 def lowered(text):
@@ -187,3 +188,17 @@ def test_line_dedup_keeps_odd_rows(odd_docs):
     assert found.keys() == given.keys()
     assert all(found[d].text == given[d].text for d in given if found[d].dropped_lines == 0)
     assert all(found[d].score == given[d].score for d in given)
+
+
+def test_a_replaced_word_in_a_long_line_counts_as_the_same_line(spark):
+    chosen = random.Random(4)
+    for _ in range(1500):
+        a = "".join(chosen.choice("abcdefgh ") for _ in range(chosen.choice([30, 45, 99, 100, 128, 260, 515])))
+        b = changed(chosen, changed(chosen, a))
+        short, long = sorted((a, b), key=len)
+        if line_dedup.within_edits(short, long, line_dedup.allowed_edits(len(short))):
+            assert line_dedup.stored_segments(short, None) & line_dedup.asked_segments(long, None)
+    line = prose(11, 20) + " garden " + prose(12, 5)
+    rows = [(1, line), (2, line.replace(" garden ", " valley ") + "\nits own words"), (3, prose(13, 26))]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: line, 2: "its own words", 3: rows[2][1]}
