@@ -9,6 +9,7 @@ the diagonal.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import map_texts, saved, text_bytes
+from riskloom.llm.common import WORD, map_texts, saved, text_bytes, word_count
 
 SEED = 42
 SEEN_LINES = 1 << 20
@@ -215,18 +216,18 @@ def _near_lines(docs: DataFrame, owners: DataFrame, min_chars: int, max_edits: i
     return map_texts(met, verified, "key long").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 30, max_edits: int | None = None) -> DataFrame:
-    """Keep each line of at least ``min_chars`` characters only where it appears first.
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 30, max_edits: int | None = None, min_words: int = 3) -> DataFrame:
+    """Keep each line of ``min_chars`` characters or ``min_words`` words only where it appears first.
 
     The document with the smallest ``doc_id`` keeps an exactly repeated line,
-    once. A line within ``max_edits`` edits of an earlier one goes everywhere;
-    by default the number grows with the shorter line (``allowed_edits``).
-    Shorter lines stay. Returns every row of ``docs`` with its new ``text``
-    and ``dropped_lines``; a null text stays null. Rows that share a ``doc_id``
-    count as one document.
+    once. A line of ``min_chars`` characters within ``max_edits`` edits of an
+    earlier one goes everywhere; by default the number grows with the shorter
+    line (``allowed_edits``). Lines with fewer characters and words stay.
+    Returns every row of ``docs`` with its new ``text`` and ``dropped_lines``; a
+    null text stays null. Rows that share a ``doc_id`` count as one document.
     """
     line = F.explode(F.split(F.coalesce("text", F.lit("")), "\n"))
-    lines = (docs.select("doc_id", line.alias("line")).where(F.length("line") >= min_chars)
+    lines = (docs.select("doc_id", line.alias("line")).where((F.length("line") >= min_chars) | (word_count(F.col("line")) >= min_words))
              .select("doc_id", F.xxhash64("line").alias("key")))
     owners = saved(lines.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("_last")))
     near = _near_lines(docs, owners.select("key", "owner"), min_chars, max_edits).withColumn("near", F.lit(True))
@@ -235,6 +236,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 30, max_edits: int | N
     gone = (lines.join(judged, "key").where("owner is null or owner <> doc_id")
             .groupBy("doc_id").agg(F.collect_set("key").alias("_gone")))
 
+    words = re.compile(WORD).findall
+
     @F.pandas_udf("text string, dropped int")
     def shortened(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
         out = []
@@ -244,7 +247,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 30, max_edits: int | N
                 continue
             done, kept, all_lines = set() if keys is None else set(keys), [], text.split("\n")
             for line in all_lines:
-                if len(line) >= min_chars:
+                if len(line) >= min_chars or len(words(line)) >= min_words:
                     if (key := line_key(line)) in done:
                         continue
                     done.add(key)

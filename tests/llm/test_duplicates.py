@@ -202,3 +202,9 @@ def test_a_replaced_word_in_a_long_line_counts_as_the_same_line(spark):
     rows = [(1, line), (2, line.replace(" garden ", " valley ") + "\nits own words"), (3, prose(13, 26))]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in found.collect()} == {1: line, 2: "its own words", 3: rows[2][1]}
+
+
+def test_short_lines_go_when_they_repeat_exactly(spark):
+    rows = [(1, "All rights reserved.\nThe end"), (2, "Own text\nAll rights reserved.\nThe end"), (3, "All rights reserved!")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "Own text\nThe end", 3: rows[2][1]}
