@@ -7,8 +7,6 @@ per document or page.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +47,7 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document under the 49k word vocabulary in ``tokenizer_dir`` (else ``TOKENIZER_DIR``)."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return token_counts.count_tokens(_table(spark, sf_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+    return token_counts.count_tokens(_table(spark, sf_dir, "documents"), token_counts.vocabulary_file(tokenizer_dir))
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,6 +91,6 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
 
 
-def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Batch and place of every document, measured in words."""
-    return packing.pack_by_length(_table(spark, sf_dir, "documents").select("doc_id", word_count(F.col("text")).alias("length")))
+def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Batch and place of every document, measured and cut in tokens."""
+    return packing.pack_by_length(document_tokens(spark, sf_dir, tokenizer_dir).withColumnRenamed("n_tokens", "length"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import os
 import unicodedata
 from collections.abc import Iterator
 
@@ -106,6 +107,11 @@ class TokenCounter:
 _COUNTERS: dict[int, TokenCounter] = {}
 
 
+def vocabulary_file(folder: str | None = None) -> str:
+    """The 49k word vocabulary in ``folder``, else in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 2048) -> DataFrame:
     """Token count of every whole text.
 

@@ -204,3 +204,14 @@ def test_batches_keep_every_token_and_their_budget(spark):
     full = sizes["count"].groupby(level=0).apply(lambda s: (s.sort_index(level=1).iloc[:-1] == s.max()).all())
     assert full.all()
     assert packing.pack_by_length(docs.where("false")).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs the vocabulary file in TOKENIZER_DIR")
+def test_documents_are_packed_and_cut_in_tokens(spark, tmp_path):
+    texts = ["two words", "漢字" * 5000, prose(1, 4000), None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    counter = token_counts.TokenCounter(open(VOCABULARY, encoding="utf-8").read())
+    sizes = {d: counter.count(text or "") for d, text in enumerate(texts)}
+    found = queries.packed_documents(spark, str(tmp_path)).toPandas()
+    assert found.groupby("doc_id").length.sum().to_dict() == sizes
+    assert found.length.max() == 4096 < sizes[1] and (found.start == found.piece * 4096).all()
