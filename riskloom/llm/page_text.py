@@ -30,7 +30,11 @@ DROPPED_NAMES = {
     "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+PLACES = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "global", "inner", "left", "link", "links", "list", "main",
+    "outer", "page", "post", "primary", "right", "secondary", "section", "site", "slot", "top", "wrap", "wrapper"}
 WHOLE = {"html", "body", "main", "article"}
+WITHOUT_TEXT = {"button", "select", "svg", "template", "object", "canvas", "head"}
 ROOT = "body"  # path of everything outside a container
 CLOSED_BY_BLOCK = {"p"}
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -51,8 +55,42 @@ def _is_dropped(tag: str, names: str, inside_article: bool) -> bool:
         return False
     if tag in DROPPED:
         return True
-    words = set(re.split(r"[^a-z]+", names.lower()))
-    return bool(words & (DROPPED_NAMES - {"header"} if inside_article else DROPPED_NAMES))
+    listed = DROPPED_NAMES - {"header"} if inside_article else DROPPED_NAMES
+    parts = (set(re.findall(r"[a-z]+", name)) for name in names.lower().split())
+    return any(words & listed and words <= listed | PLACES for words in parts)
+
+
+class _Element:
+    """An open or closed container of a page; ``text`` is what it holds outside links."""
+
+    __slots__ = ("tag", "path", "above", "dropped", "text", "has_main")
+
+    def __init__(self, tag: str, path: str, above: _Element | None, dropped: bool):
+        self.tag, self.path, self.above, self.dropped = tag, path, above, dropped
+        self.text, self.has_main = 0, False
+
+    def around(self) -> Iterator[_Element]:
+        """The element and all that hold it, from the inside out."""
+        at = self
+        while at:
+            yield at
+            at = at.above
+
+
+def _spare_main_text(elements: list[_Element], total: int) -> None:
+    """Keep what holds a main element, the longest article or most of the page's text outside links.
+
+    A menu or footer is kept for an article or main element only.
+    """
+    articles = [e for e in elements if e.tag == "article"]
+    longest = max(articles, key=lambda e: e.text, default=None)
+    for element in [e for e in elements if e.tag == "main"] + [longest] * bool(longest):
+        for outer in element.around():
+            outer.has_main = True
+    for element in elements:
+        if element.dropped and element.tag not in WITHOUT_TEXT:
+            most = 2 * element.text > total and element.tag not in ("nav", "menu", "footer")
+            element.dropped = not (element.has_main or most)
 
 
 def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
@@ -61,36 +99,51 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
     White space inside a block is one space. Unclosed tags end with their
     parent; an unfinished tag at the end of the page is left out.
     """
-    stack: list[tuple[str, str]] = []  # tag and path of the open containers
+    elements: list[_Element] = []
+    blocks = list(_all_blocks(html, elements))
+    total = 0
+    for element, text, linked in blocks:
+        size = max(0, len(text) - linked)
+        total += size
+        for outer in element.around() if element else ():
+            outer.text += size
+    if any(e.dropped for e in elements):
+        _spare_main_text(elements, total)
+    for element, text, linked in blocks:
+        around = list(element.around()) if element else []
+        if not any(e.dropped for e in around):
+            yield next((e.path for e in around if e.tag not in CLOSED_BY_BLOCK), ROOT), text, linked
+
+
+def _all_blocks(html: str, elements: list[_Element]) -> Iterator[tuple[_Element | None, str, int]]:
+    """Every block with its innermost element; ``elements`` gets all elements in page order."""
+    stack: list[_Element] = []
     parts: list[str] = []
-    linked = hidden = in_link = article = at = 0
+    linked = in_link = article = at = 0
 
-    def block() -> Iterator[tuple[str, str, int]]:
+    def block() -> Iterator[tuple[_Element | None, str, int]]:
         nonlocal linked
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            holder = next((path for tag, path in reversed(stack) if tag not in CLOSED_BY_BLOCK), ROOT)
-            yield holder, text, linked
+            yield stack[-1] if stack else None, text, linked
         parts.clear()
         linked = 0
 
     def close(depth: int) -> None:
-        nonlocal hidden, article
-        for tag, path in stack[depth:]:
-            hidden -= path == "-"
-            article -= tag in ("article", "main")
+        nonlocal article
+        article -= sum(e.tag in ("article", "main") for e in stack[depth:])
         del stack[depth:]
 
     while at < len(html):
         start = html.find("<", at)
         text = html[at:start] if start >= 0 else html[at:]
-        if text and not hidden:
+        if text:
             parts.append(text)
             linked += len(text) * in_link
         if start < 0:
             break
         if not (found := MARKUP.match(html, start)):  # a bare "<" is text
             at = start + 1
-            parts.append("<") if not hidden else None
+            parts.append("<")
             continue
         at = found.end()
         if found.group() == "<!--":
@@ -109,30 +162,24 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if tag == "br" or tag in VOID:
-            parts.append(" ") if not hidden else None
-            continue
-        if tag in ("td", "th"):
-            parts.append(" ") if not hidden else None
+        if tag in VOID or tag in ("td", "th"):
+            parts.append(" ")
             continue
         yield from block()
         in_link = 0
         if mark:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
                 close(depth)
             continue
-        while stack and (stack[-1][0] in CLOSED_BY_BLOCK or stack[-1][0] in SIBLINGS.get(tag, ())):
+        while stack and (stack[-1].tag in CLOSED_BY_BLOCK or stack[-1].tag in SIBLINGS.get(tag, ())):
             close(len(stack) - 1)
         names = " ".join("".join(x[1:]) for x in NAMES.findall(rest)) if rest else ""
-        if hidden or _is_dropped(tag, names, article > 0):
-            stack.append((tag, "-"))
-            hidden += 1
-        else:
-            label = _label(tag, names)
-            above = stack[-1][1] if stack else ROOT
-            stack.append((tag, ROOT if tag in ("html", ROOT) else f"{above}>{label}"))
-            article += tag in ("article", "main")
+        above = stack[-1] if stack else None
+        path = ROOT if tag in ("html", ROOT) else f"{above.path if above else ROOT}>{_label(tag, names)}"
+        stack.append(_Element(tag, path, above, _is_dropped(tag, names, article > 0)))
+        elements.append(stack[-1])
+        article += tag in ("article", "main")
     yield from block()
 
 

@@ -215,3 +215,13 @@ def test_documents_are_packed_and_cut_in_tokens(spark, tmp_path):
     found = queries.packed_documents(spark, str(tmp_path)).toPandas()
     assert found.groupby("doc_id").length.sum().to_dict() == sizes
     assert found.length.max() == 4096 < sizes[1] and (found.start == found.piece * 4096).all()
+
+
+def test_names_with_a_listed_word_do_not_drop_the_article():
+    text = "A long paragraph that tells the whole story of the lamp."
+    kept = lambda html: [x[1] for x in page_text.text_blocks(html)]
+    assert kept(f'<div class="layout has-sidebar"><p>{text}</div><div class="site-footer">Foot</div>') == [text]
+    assert kept(f'<article><p>{text}<section id="social-impact">More</section><div class="share-buttons">Share</div></article>') == [text, "More"]
+    assert kept(f'<div class="sidebar"><main><p>{text}</main></div><div class="ad">{text * 2}</div><p>{text * 2}') == [text, text * 2]
+    assert kept(f'<form id="page"><p>{text}</form><div class="comments">Nice</div>') == [text]
+    assert kept(f'<div class="widget"><article><p>{text}</article></div><aside><article>Teaser</article></aside>') == [text]
