@@ -1,8 +1,9 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
-Every page scores its containers by the text they hold outside links. Pages of
-one host vote on the generalised path (tags and classes, digits removed) of the
-best container, and all its pages are then read along the winning path.
+Every page scores its containers by the text they hold outside links and climbs
+from the best one to the article around it. Pages of one host vote on the
+generalised path (tags and classes, digits removed) of that container, and all
+its pages are then read along the winning path.
 """
 
 from __future__ import annotations
@@ -194,10 +195,36 @@ def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
     return max(((p, s) for p, s in scores.items()), key=lambda x: (x[1], x[0]), default=("", 0.0))
 
 
+def main_container(blocks: list[tuple[str, str, int]]) -> str:
+    """Path of the article or main element around the best container, else of its highest parent that adds mostly text outside links.
+
+    A title or lead beside the longest part of a text belongs to it.
+    """
+    best, score = best_container(blocks)
+    if not score:
+        return ""
+    steps = best.split(">")
+    parents = [">".join(steps[:n]) for n in range(len(steps), 0, -1)]
+    for wanted in ("article", "main"):
+        for path in parents:
+            if path.rpartition(">")[2].partition(".")[0] == wanted:
+                return path
+    chosen = best
+    for path in parents[1:]:
+        added = [(len(text), linked) for at, text, linked in blocks if _inside(at, path) and not _inside(at, chosen)]
+        if sum(size - 2 * linked for size, linked in added) > 0:
+            chosen = path
+    return chosen
+
+
+def _inside(at: str, path: str) -> bool:
+    return at == path or at.startswith(f"{path}>")
+
+
 def text_along(blocks: list[tuple[str, str, int]], path: str | None) -> str:
     """Blocks inside the container ``path``, or inside the page's own best one if it has no such container."""
-    inside = lambda p: [text for at, text, _ in blocks if at == p or at.startswith(f"{p}>")]
-    return "\n\n".join((path and inside(path)) or inside(best_container(blocks)[0]))
+    inside = lambda p: [text for at, text, _ in blocks if _inside(at, p)]
+    return "\n\n".join((path and inside(path)) or inside(main_container(blocks)))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -211,8 +238,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     known = pages.select("page_id", "url", host.alias("host"), text_bytes("html"))
 
     def vote(row: dict) -> Iterator[tuple]:
-        path, score = best_container(list(text_blocks(row["html"].decode())))
-        if score:
+        if path := main_container(list(text_blocks(row["html"].decode()))):
             yield row["host"], path
 
     votes = map_texts(known.select("host", "html"), vote, "host string, path string").groupBy("host", "path").count()

@@ -225,3 +225,12 @@ def test_names_with_a_listed_word_do_not_drop_the_article():
     assert kept(f'<div class="sidebar"><main><p>{text}</main></div><div class="ad">{text * 2}</div><p>{text * 2}') == [text, text * 2]
     assert kept(f'<form id="page"><p>{text}</form><div class="comments">Nice</div>') == [text]
     assert kept(f'<div class="widget"><article><p>{text}</article></div><aside><article>Teaser</article></aside>') == [text]
+
+
+def test_title_lead_and_paragraphs_stay_beside_the_longest_part():
+    long, lead = prose(1, 80), prose(2, 12)
+    read = lambda html: page_text.text_along(list(page_text.text_blocks(html)), None).split("\n\n")
+    assert read(f"<article><h1>Title</h1><p>{lead}</p><div class=body><p>{long}</div></article>") == ["Title", lead, long]
+    assert read(f"<main><article><p>{lead}<ul><li>{long}<li>{long}</ul></article><p>{lead}</main>") == [lead, long, long]
+    links = f"<div class=more><a href=/>{lead}</a></div>"
+    assert read(f"<div class=text><h1>Title</h1><p>{lead}</p><div class=body><p>{long}</div></div>{links}") == ["Title", lead, long]
