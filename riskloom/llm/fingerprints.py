@@ -4,7 +4,8 @@ A text is cut into words (runs without white space, longer ones into pieces of
 sixteen characters). Every run of ``k`` words gets a polynomial hash, and of
 every ``window`` neighbouring hashes the smallest is selected, the rightmost of
 equal ones. Two texts that share ``k + window - 1`` words in a row therefore
-share at least one selected hash, wherever the passage stands.
+share at least one selected hash, wherever the passage stands: five words by
+default, so that short texts can be compared too.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def _doublings(length: int) -> list[int]:
     return [1 << i for i in range(length.bit_length() - 1)]
 
 
-def winnow(text: Column, k: int = 4, window: int = 16) -> Column:
+def winnow(text: Column, k: int = 2, window: int = 4) -> Column:
     """Selected hashes of a text as packed numbers, in text order.
 
     Hashes of ``k`` words come from hashes of ``k / 2`` words (rolling by
@@ -78,7 +79,7 @@ def as_text(packed: Column) -> Column:
     return F.array_join(F.transform(hashes(packed), lambda h: F.lower(F.hex(h))), " ")
 
 
-def fingerprint_documents(docs: DataFrame, k: int = 4, window: int = 16) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, k: int = 2, window: int = 4) -> DataFrame:
     """Add ``fingerprint`` (packed hashes) to every row of ``docs``.
 
     Repeated rows stay and get equal fingerprints; other columns pass through.

@@ -110,12 +110,20 @@ def plain_winnow(text, k=4, window=16):
     return chosen
 
 
-def test_winnowing_selects_the_rightmost_minimum(odd_docs):
+@pytest.mark.parametrize("k, window", [(4, 16), (2, 4)])
+def test_winnowing_selects_the_rightmost_minimum(odd_docs, k, window):
     docs = odd_docs.where("length(text) < 5000 or text is null")
-    found = fingerprints.fingerprint_documents(docs).select(
+    found = fingerprints.fingerprint_documents(docs, k, window).select(
         "text", fingerprints.hashes(F.col("fingerprint")).alias("h"), fingerprints.positions(F.col("fingerprint")).alias("p"))
     for row in found.collect():
-        assert list(zip(row.h, row.p)) == plain_winnow(row.text)
+        assert list(zip(row.h, row.p)) == plain_winnow(row.text, k, window)
+
+
+def test_short_texts_with_a_common_half_are_alike(spark):
+    rows = [(prose(i, 7) + " " + prose(100 + i, 7), prose(i, 7) + " " + prose(200 + i, 7)) for i in range(40)]
+    own, edited = (fingerprints.hashes(fingerprints.winnow(F.col(c))) for c in ("own", "edited"))
+    found = spark.createDataFrame(rows, "own string, edited string").select(fingerprints.likeness(own, edited).alias("alike")).collect()
+    assert all(r.alike > 0 for r in found)
 
 
 def test_next_document_follows_by_id_and_wraps(spark):
