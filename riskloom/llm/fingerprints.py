@@ -19,7 +19,7 @@ PRIME = (1 << 31) - 1
 BASE = 1_000_003
 LOW = (1 << 31) - 1  # the low half of a packed value holds the position, counted down
 DOCS_PER_BLOCK = 64
-BLOCKS_PER_GROUP = 1024
+MOST_BLOCKS = 1024
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -87,33 +87,36 @@ def fingerprint_documents(docs: DataFrame, k: int = 2, window: int = 4) -> DataF
     return docs.withColumn("fingerprint", winnow(F.col("text"), k, window))
 
 
+def blocks(docs: DataFrame, key: str) -> Column:
+    """Number of the block of neighbouring keys that a row belongs to.
+
+    Blocks hold about equally many rows, at least 64, however the keys are
+    spread. There are at most 1024 of them.
+    """
+    shares = [i / MOST_BLOCKS for i in range(1, MOST_BLOCKS)]
+    rows, found = docs.agg(F.count(key), F.percentile_approx(key, shares, 10 * MOST_BLOCKS)).first()
+    step = -(-MOST_BLOCKS * DOCS_PER_BLOCK // max(rows, 1))
+    bounds = sorted(set((found or [])[step - 1::step]))
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col(key))) if bounds else F.lit(0)
+
+
 def with_next(docs: DataFrame, key: str, carried: list[str]) -> DataFrame:
     """Add ``next``: the ``carried`` columns of the row with the next larger ``key``.
 
     The last row gets those of the first. Rows are grouped into blocks of
-    about 64 neighbouring keys, so the texts are shuffled once; only the first
-    and last row of a block go on to find their neighbours in other blocks.
-    Rows that share a key follow each other in an unspecified order.
+    neighbouring keys, so the texts are shuffled once; only the first and last
+    row of a block, at most 2048 in all, go on to a single ordered pass. Rows
+    that share a key follow each other in an unspecified order.
     """
-    low, high, rows = docs.agg(F.min(key), F.max(key), F.count("*")).first()
-    width = max(1.0, (float(high) - float(low) + 1) * DOCS_PER_BLOCK / rows) if rows else 1.0
     value = F.struct(*carried)
-
-    def step(df: DataFrame, part: list[Column]) -> DataFrame:
-        order = Window.partitionBy(*part).orderBy(key)
-        return df.withColumns({"next": F.lead(value).over(order), "_first": F.row_number().over(order) == 1})
-
-    block = F.floor(F.col(key).cast("double") / F.lit(width))
-    inside = step(docs, [block])
-    edges = step(inside.where("next is null or _first").withColumn("_done", F.col("next")),
-                 [F.floor(block / F.lit(BLOCKS_PER_GROUP))])
-    rest = edges.where("_done is null and next is not null")
-    # one pair of rows for each 65,536 documents is left for a single ordered pass
-    ends = edges.where("next is null or _first").withColumn("_open", F.col("_done").isNull() & F.col("next").isNull())
-    around = Window.partitionBy(F.lit(0)).orderBy(key)
-    whole = Window.partitionBy(F.lit(0)).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last = (ends.withColumn("next", F.coalesce(F.lead(value).over(around), F.first(value).over(whole)))
-            .where("_open"))
+    order = Window.partitionBy("_block").orderBy(key)
+    inside = (docs.withColumn("_block", blocks(docs, key))
+              .withColumns({"next": F.lead(value).over(order), "_first": F.row_number().over(order) == 1}))
+    # of a block's two edges with the same key, the one that has a next row comes first
+    around = Window.partitionBy(F.lit(0)).orderBy(key, F.col("next").isNull())
+    whole = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = (inside.where("next is null or _first")
+            .withColumn("_after", F.coalesce(F.lead(value).over(around), F.first(value).over(whole)))
+            .where("next is null").withColumn("next", F.col("_after")))
     columns = [*docs.columns, "next"]
-    return (inside.where("next is not null").select(*columns)
-            .unionByName(rest.select(*columns)).unionByName(last.select(*columns)))
+    return inside.where("next is not null").select(*columns).unionByName(ends.select(*columns))

@@ -133,6 +133,15 @@ def test_next_document_follows_by_id_and_wraps(spark):
     assert found == {a: f"t{b}" for a, b in zip(ids, ids[1:] + ids[:1])}
 
 
+def test_blocks_hold_few_rows_however_ids_are_spread(spark):
+    ids = [*range(3000), *range(10**9, 10**9 + 3000), 10**15]
+    docs = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    sizes = [r["count"] for r in docs.groupBy(fingerprints.blocks(docs, "doc_id").alias("block")).count().collect()]
+    assert max(sizes) < 200
+    found = {r.doc_id: r.next.doc_id for r in fingerprints.with_next(docs, "doc_id", ["doc_id"]).collect()}
+    assert found == dict(zip(ids, ids[1:] + ids[:1]))
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):
