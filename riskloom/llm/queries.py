@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import exact_dedup, fingerprints, line_dedup, near_dedup, packing, page_text, personal_data, quality, source_mix, token_counts
+from riskloom.llm import exact_dedup, fingerprints, line_dedup, near_dedup, packing, page_text, passage_index, personal_data, quality, source_mix, token_alignment, token_counts
 from riskloom.llm.common import word_count
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
@@ -94,3 +94,16 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Batch and place of every document, measured and cut in tokens."""
     return packing.pack_by_length(document_tokens(spark, sf_dir, tokenizer_dir).withColumnRenamed("n_tokens", "length"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens aligned between the 50k byte-level and the 32k piece vocabulary."""
+    return token_alignment.align_tokens(_table(spark, sf_dir, "documents"), *token_alignment.vocabulary_files(tokenizer_dir))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold ten words in a row of a benchmark item, with the items' digest."""
+    found = passage_index.find_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
