@@ -29,6 +29,7 @@ from riskloom.llm.token_counts import _byte_letters
 
 KNOWN_WORDS = 400_000  # words whose alignment a Python worker remembers
 LONG_WORD = 64  # longer ones are not remembered
+SMALL_GROUP = 8  # tokens of a group that is remembered
 PAIRS_AT_ONCE = 1 << 19  # pairs that a task counts before it sends them on
 SLICE_PAIRS = 1 << 22  # pairs in one table: at most 100 MB with their counts
 PLACES = 1 << 16  # counts in one piece of a vector
@@ -104,7 +105,7 @@ class Aligner:
     A word is what lies between single spaces; neither vocabulary has a token
     that reaches over its start. ``words[word]`` is the number of A tokens, B
     tokens and groups, the linked pairs (A * size of B + B), how often each is
-    linked, and the groups as text; None where the tokens' bytes are not those
+    linked, and the groups as text; nothing where the tokens' bytes are not those
     of the word.
     """
 
@@ -124,51 +125,72 @@ class Aligner:
         self.size = len(pieces)
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         over = any(re.search("[^▁]▁", p) for p in pieces)
+        self.first_size = {number: len(token) for number, token in self.first_bytes.items()}
+        self.second_size = [len(x) for x in self.second_bytes]
         self.cut = (lambda text: [text]) if over else re.compile(r"(?<=\S) ").split
-        self.words: dict[str, tuple | None] = {}
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> tuple | None:
-        text = b" " + word.encode()
-        if b"".join([self.first_bytes[x] for x in a]) != text or b"".join([self.second_bytes[x] for x in b]) != text:
-            return None
-        links, groups, size = {}, [], self.size
+        self.apart = not over
+        self.groups: dict = {}
+        self.words: dict[str, tuple] = {}
+        self.older: dict[str, tuple] = {}
+
+    def _group(self, a: tuple, b: tuple) -> tuple:
+        """Linked pairs of a group, how often each is linked, and the group as text."""
+        right = Counter(b).items()
+        links = {x * self.size + y: times * more for x, times in Counter(a).items() for y, more in right}
+        return tuple(links), tuple(links.values()), f"{','.join(map(str, a))}|{','.join(map(str, b))}"
+
+    def _align(self, word: str, a: list[int], b: list[int]) -> tuple:
+        if b"".join(map(self.second_bytes.__getitem__, b)) != b" " + word.encode():  # byte-level tokens always spell the word
+            return ()
+        first_size, second_size, known, groups = self.first_size, self.second_size, self.groups, []
         i = j = from_a = from_b = end_a = end_b = 0
-        while i < len(a):
-            end_a += len(self.first_bytes[a[i]])
+        for token in a:
             i += 1
+            end_a += first_size[token]
             while end_b < end_a:
-                end_b += len(self.second_bytes[b[j]])
+                end_b += second_size[b[j]]
                 j += 1
             if end_a == end_b:
-                left, right = a[from_a:i], b[from_b:j]
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                if len(left) == len(right) == 1:
-                    key = left[0] * size + right[0]
-                    links[key] = links.get(key, 0) + 1
-                else:
-                    right = Counter(right).items()
-                    for x, times in Counter(left).items():
-                        for y, more in right:
-                            links[x * size + y] = links.get(x * size + y, 0) + times * more
+                single = i - from_a == 1 == j - from_b
+                key = token * self.size + b[from_b] if single else (*a[from_a:i], -1, *b[from_b:j])
+                group = known.get(key)
+                if group is None:
+                    group = self._group(tuple(a[from_a:i]), tuple(b[from_b:j]))
+                    if i - from_a + j - from_b <= SMALL_GROUP and len(known) < KNOWN_WORDS:
+                        known[key] = group
+                groups.append(group)
                 from_a, from_b = i, j
-        return len(a), len(b), len(groups), tuple(links), tuple(links.values()), ";".join(groups)
+        if len(groups) == 1:
+            return len(a), len(b), 1, *groups[0]
+        links, often, spelled = zip(*groups)
+        return len(a), len(b), len(groups), sum(links, ()), sum(often, ()), ";".join(spelled)
 
     def align(self, text: str) -> list[tuple] | None:
-        """The words of a text; None if it is empty or its tokens do not spell it."""
+        """The words of a text; None if it is empty or its tokens do not spell it.
+
+        Words met lately are kept; half of the room is for those met before.
+        """
         if not text:
             return None
-        parts, known = self.cut(text), self.words
-        missing = [w for w in dict.fromkeys(parts) if w not in known]
-        extra = {}
-        if missing:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                missing = list(dict.fromkeys(parts))
+        parts = text.split(" ") if self.apart else [text]
+        if "" in parts:  # spaces in a row belong together
+            parts = self.cut(text)
+        if len(self.words) > KNOWN_WORDS // 2:
+            self.older, self.words = self.words, {}
+        known, extra = self.words, {}
+        found = list(map(known.get, parts))
+        if None in found:
+            missing = []
+            for word in {w for w, f in zip(parts, found) if f is None}:
+                if word in self.older:
+                    known[word] = self.older[word]
+                else:
+                    missing.append(word)
             for word, b in zip(missing, self.second.encode(missing, num_threads=1)):
                 b = b if word else [self.second.piece_to_id("▁")]  # the space at the end of a text
                 (known if len(word) <= LONG_WORD else extra)[word] = self._align(word, self.first.encode_ordinary(" " + word), b)
-        found = [extra[w] if w in extra else known[w] for w in parts] if extra else [known[w] for w in parts]
-        return None if None in found else found
+            found = [known[w] if f is None and w not in extra else extra[w] if f is None else f for w, f in zip(parts, found)]
+        return None if () in found else found
 
 
 _ALIGNERS: dict[int, Aligner] = {}
