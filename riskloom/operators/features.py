@@ -91,7 +91,11 @@ def pre_loan_click_means(clicks: DataFrame, anchors: DataFrame) -> DataFrame:
     Rows on or after the anchor date never reach the aggregate, so later
     behaviour cannot leak into features.
     """
-    monthly = monthly_click_sums(clicks)
+    return click_means_before(monthly_click_sums(clicks), anchors)
+
+
+def click_means_before(monthly: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The same from click rows that are already summed; a customer's month may come in several parts."""
     before = (monthly.join(anchors.select("Customer_ID", "anchor_date"), "Customer_ID")
               .filter(F.col("snapshot_date") < F.col("anchor_date")))
     aggs = [F.sum("n").alias("click_rows")]
