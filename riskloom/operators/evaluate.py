@@ -21,16 +21,9 @@ def _range_of(score: Column, ranges: int) -> Column:
 
 
 def auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
-        ranges: int = AUC_RANGES, bin_width: float | None = None) -> DataFrame:
-    """(by..., rows, positives, auc) per group; auc NULL when a class is absent.
-
-    With ``bin_width`` scores are first rounded down to bins of that width,
-    which gives an approximate AUC from a bounded number of distinct scores.
-    """
-    s = F.col(score)
-    if bin_width is not None:
-        s = F.floor(s / bin_width) * bin_width
-    per_score = (scored.groupBy(*by, s.alias("_s"))
+        ranges: int = AUC_RANGES) -> DataFrame:
+    """(by..., rows, positives, auc) per group; auc NULL when a class is absent."""
+    per_score = (scored.groupBy(*by, F.col(score).alias("_s"))
                  .agg(F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n"))
                  .withColumn("_b", _range_of(F.col("_s"), ranges)))
     per_range = per_score.groupBy(*by, "_b").agg(F.sum("_n").alias("_rn"))
@@ -48,6 +41,23 @@ def auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "la
                       F.when(pairs > 0, F.col("_c") / pairs).alias("auc"))
 
 
+def approximate_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label", doublings: int = 10) -> DataFrame:
+    """Like :func:`auc`, from ``2 ** doublings`` buckets per group that hold about equally many rows.
+
+    Buckets follow the ranks, so scores may lie as close together as they like;
+    the result is off by about one bucket's share of rows at most. ``by`` must
+    name few groups: their bucket bounds are sent to every task.
+    """
+    buckets = 1 << doublings
+    bounds = scored.groupBy(*by).agg(F.percentile_approx(score, F.array(*(F.lit(i / buckets) for i in range(1, buckets))), 20 * buckets).alias("_bounds"))
+    # binary search: how many bounds the score reaches
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(doublings))))
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_bounds", at + step - 1) <= F.col(score), at + step).otherwise(at))
+    same = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_groups.{c}")) for c in by]
+    ranked = scored.alias("_rows").join(F.broadcast(bounds).alias("_groups"), same).select("_rows.*", (bucket / buckets).alias("_ranked"))
+    return auc(ranked, by, "_ranked", label)
+
+
 def confusion(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
               threshold: float = 0.5) -> DataFrame:
     """tp, fp, fn, tn at ``score > threshold``, positive-class F1 and accuracy."""

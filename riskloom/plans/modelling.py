@@ -9,7 +9,6 @@ since fitting scans them many times.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
 from pyspark.ml import PipelineModel
@@ -297,8 +296,7 @@ def importance_by_group(spark: SparkSession, data_dir: str, run_date: str = DEFA
 
 def registry_dir(spark: SparkSession, data_dir: str) -> str:
     """Model registry folder for one source folder under the shared folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return store.job_dir(spark, "models", key)
+    return store.source_dir(spark, data_dir, "models")
 
 
 def version_name(kind: str, run_date) -> str:

@@ -182,11 +182,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str,
     agg = lf.groupBy("column", "_o").agg(
         F.percentile_approx("value", F.array(*[F.lit(q) for q in qs]), acc).alias("_v"),
         F.count("value").alias("n"))
-    qarr = F.array(*[F.lit(q) for q in qs])
-    z = F.explode(F.arrays_zip(qarr.alias("quantile"), F.col("_v").alias("value")))
-    return (agg.select("column", "_o", "n", z.alias("_z"))
-            .select("column", "_o", F.col("_z.quantile").alias("quantile"),
-                    F.col("_z.value").alias("value"), "n")
+    # a column without values has no list, but a row per quantile all the same
+    return (agg.select("column", "_o", "n", "_v", F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "quantile"))
+            .select("column", "_o", "quantile", F.get("_v", F.col("_i")).alias("value"), "n")
             .orderBy("_o", "quantile").drop("_o"))
 
 

@@ -55,9 +55,9 @@ def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select(*GROUP, "rows", "positives", "auc", (2 * F.col("auc") - 1).alias("gini")).orderBy(*GROUP)
 
 
-def approx_auc(spark: SparkSession, data_dir: str, bin_width: float = 1e-5) -> DataFrame:
-    """ROC AUC from score bins of fixed width (bounded number of distinct scores)."""
-    a = E.auc(labelled_scores(Tables(spark, data_dir)), GROUP, bin_width=bin_width)
+def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC from 1,024 score buckets of equal size per model and data type."""
+    a = E.approximate_auc(labelled_scores(Tables(spark, data_dir)), GROUP)
     return a.select(*GROUP, "rows", "positives", "auc").orderBy(*GROUP)
 
 

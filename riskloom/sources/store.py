@@ -39,8 +39,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 
 def source_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder under the shared folder for stores derived from one source folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, *parts, key)
+    return job_dir(spark, *parts, source_key(spark, data_dir))
+
+
+def source_key(spark: SparkSession, data_dir: str) -> str:
+    """Short name of a source folder, the same whichever folder the session was started in.
+
+    Only the file system knows whether a path is complete.
+    """
+    whole = _file_system(spark, data_dir).makeQualified(_path(spark, data_dir)).toString()
+    return hashlib.sha1(whole.encode()).hexdigest()[:12]
 
 
 

@@ -45,7 +45,7 @@ def test_exact_auc_matches_brute_force_with_ties(spark):
     for g in ("a", "b"):
         want = _brute_auc([(s, y) for gg, s, y in rows if gg == g])
         assert math.isclose(got[g]["auc"], want, rel_tol=1e-12)
-        approx = evaluate.auc(df.filter(F.col("g") == g), ["g"], bin_width=1e-3).first()["auc"]
+        approx = evaluate.approximate_auc(df.filter(F.col("g") == g), ["g"]).first()["auc"]
         assert abs(approx - want) < 0.005
 
 
