@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import exact_dedup, fingerprints, line_dedup, near_dedup, packing, page_text, passage_index, personal_data, quality, source_mix, token_alignment, token_counts
+from riskloom.llm import exact_dedup, line_dedup, near_dedup, packing, page_text, passage_index, personal_data, quality, source_mix, token_alignment, token_counts
 from riskloom.llm.common import word_count
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
@@ -20,26 +20,6 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprint of every document and of an edited copy, and how alike they are.
-
-    The edited copy has its second half replaced by the beginning of the next
-    document, as after a careless merge.
-    """
-    docs = _table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = fingerprints.with_next(fingerprints.fingerprint_documents(docs), "doc_id", ["text", "fingerprint"])
-    size = F.length("text").cast("long")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), (size - half).cast("int")), F.substring("next.text", F.lit(1), half))
-    own, changed, following = (fingerprints.hashes(F.col(c)) for c in ("fingerprint", "_changed", "next.fingerprint"))
-    return (known.withColumn("_edited", edited).withColumn("_changed", fingerprints.winnow(F.col("_edited")))
-            .select("doc_id", size.alias("n_chars"), F.sha2("_edited", 256).alias("edited_sha256"),
-                    fingerprints.as_text(F.col("fingerprint")).alias("fingerprint"),
-                    fingerprints.as_text(F.col("_changed")).alias("edited_fingerprint"),
-                    fingerprints.likeness(own, changed).alias("near_edited"), fingerprints.likeness(own, following).alias("near_next"),
-                    fingerprints.positions(F.col("fingerprint")).alias("positions")))
-
-
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_dedup.find_exact_duplicates(_table(spark, sf_dir, "documents"))

@@ -98,8 +98,10 @@ class TokenCounter:
         parts = self.special.split(text) if self.special else [text]
         total = len(parts) - 1
         for part in parts:
-            # capital sigma is lowered letter by letter, without a look at the word's end
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            if part.isascii():
+                lowered = part.lower()
+            else:  # capital sigma is lowered letter by letter, without a look at the word's end
+                lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             total += sum(map(self.words.__getitem__, self.split(lowered)))
         return total
 

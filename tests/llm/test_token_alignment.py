@@ -1,7 +1,6 @@
 """Aligned tokens against the libraries and plain counting."""
 
 import hashlib
-import os
 from collections import Counter
 
 import numpy as np

@@ -5,8 +5,6 @@ import itertools
 import random
 import re
 
-import pytest
-
 from riskloom.llm.turn_repair import Repair, repair_turns
 
 ROLES = {"u": "user", "a": "assistant"}
