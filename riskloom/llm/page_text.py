@@ -79,19 +79,26 @@ class _Element:
 
 
 def _spare_main_text(elements: list[_Element], total: int) -> None:
-    """Keep what holds a main element, the longest article or most of the page's text outside links.
+    """Keep what holds a main element; where nothing else has text outside links, keep what holds the text.
 
-    A menu or footer is kept for an article or main element only.
+    An article inside a dropped container saves it only if the page has no
+    article or main element elsewhere, so comments, notices and forms stay out
+    however long they are. A menu or footer is kept for an article or main
+    element only.
     """
-    articles = [e for e in elements if e.tag == "article"]
-    longest = max(articles, key=lambda e: e.text, default=None)
-    for element in [e for e in elements if e.tag == "main"] + [longest] * bool(longest):
+    hidden = {id(e) for e in elements if any(outer.dropped for outer in e.around())}
+    saving = [e for e in elements if e.tag == "main"]
+    outermost = [e for e in elements if e.dropped and not (e.above and id(e.above) in hidden)]
+    alone = sum(e.text for e in outermost) >= total
+    if not saving and alone and all(id(e) in hidden for e in elements if e.tag == "article"):
+        saving = [max(articles, key=lambda e: e.text)] if (articles := [e for e in elements if e.tag == "article"]) else []
+    for element in saving:
         for outer in element.around():
             outer.has_main = True
     for element in elements:
         if element.dropped and element.tag not in WITHOUT_TEXT:
-            most = 2 * element.text > total and element.tag not in ("nav", "menu", "footer")
-            element.dropped = not (element.has_main or most)
+            only = alone and 2 * element.text > total and element.tag not in ("nav", "menu", "footer")
+            element.dropped = not (element.has_main or only)
 
 
 def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:

@@ -234,3 +234,12 @@ def test_title_lead_and_paragraphs_stay_beside_the_longest_part():
     assert read(f"<main><article><p>{lead}<ul><li>{long}<li>{long}</ul></article><p>{lead}</main>") == [lead, long, long]
     links = f"<div class=more><a href=/>{lead}</a></div>"
     assert read(f"<div class=text><h1>Title</h1><p>{lead}</p><div class=body><p>{long}</div></div>{links}") == ["Title", lead, long]
+
+
+@pytest.mark.parametrize("around", ['<section class="comments">{}</section>', '<div class="cookie-notice">{}</div>', "<aside>{}</aside>", "<form>{}</form>",
+                                    '<section id="comments"><article>{}</article></section>'])
+def test_what_surrounds_a_short_article_stays_out(around):
+    # a page made up for the test, whose surroundings are longer than its story
+    rest = around.format("".join(f"<p>{prose(i, 40)}</p>" for i in range(5)))
+    page = f"<html><body><article><h1>Title</h1><p>{prose(9, 30)}</p></article>{rest}</body></html>"
+    assert [text for _, text, _ in page_text.text_blocks(page)] == ["Title", prose(9, 30)]
