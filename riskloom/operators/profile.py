@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from riskloom.operators.quantile import exact_quantiles
 
 
-def long_form(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column, value double, _o column position) rows; NULL and NaN values stay as NULL."""
+def long_form(df: DataFrame, cols: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """(``keep``..., column, _o column position, value double) rows; NULL and NaN values stay as NULL."""
     # one plain array and a lookup by position keep the plan small for wide tables
     values = ", ".join(f"cast(`{c}` as double)" for c in cols)
-    return (df.select(F.expr(f"posexplode(array({values})) as (_o, value)"))
-            .select(F.element_at(F.lit(cols), F.col("_o") + 1).alias("column"), "_o",
+    return (df.select(*keep, F.expr(f"posexplode(array({values})) as (_o, value)"))
+            .select(*keep, F.element_at(F.lit(cols), F.col("_o") + 1).alias("column"), "_o",
                     F.nanvl("value", F.lit(None).cast("double")).alias("value")))
 
 

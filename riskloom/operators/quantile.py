@@ -8,6 +8,7 @@ cuts would cost time but never change a result.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 from operator import add, or_
 
@@ -18,9 +19,12 @@ MARGIN = 0.0005  # share of the rows on either side of a wanted quantile
 ACCURACY = 10_000  # of the cuts: their rank is off by at most one in so many rows
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float], interpolate: bool = True) -> DataFrame:
     """(keys..., ``quantiles`` array<double>) of the column ``value``, linearly interpolated.
 
+    Without ``interpolate``, a quantile is the smallest value that at least the
+    share ``q`` of the values does not exceed.
+
     NULL and NaN values are left out; a group without any other value has no
     row. ``keys`` must name few groups, such as columns or sides of a
     comparison: one small row for each is fitted and broadcast.
@@ -33,7 +37,8 @@ def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float]) -> Data
     part = reduce(add, ((F.col("value") > F.col("_cuts")[i]).cast("int") for i in range(len(around))))
     parted = known.join(F.broadcast(cuts), keys).select(*keys, "_n", "value", part.alias("_part"))
 
-    places = [F.lit(q) * (F.col("_n") - 1) for q in qs]
+    # a decimal share of a whole number is exact, so no rank is missed by rounding
+    places = [F.lit(q) * (F.col("_n") - 1) if interpolate else F.greatest(F.ceil(F.lit(Decimal(str(q))) * F.col("_n")) - 1, F.lit(0)) for q in qs]
 
     def holds(rank: Column) -> Column:
         return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows"))

@@ -27,7 +27,7 @@ RESULT = ("run_date date, train_start date, train_end date, train_rows bigint, s
 
 def _runs(runs: list[dt.date], wanted) -> Column:
     """Those run dates for which ``wanted`` holds."""
-    return F.filter(F.array(*map(F.lit, runs)), wanted)
+    return F.filter(F.array(*map(F.lit, runs)).cast("array<date>"), wanted)
 
 
 def _knows(run: Column, landed: Column) -> Column:
@@ -40,18 +40,22 @@ def _of_run(name: str) -> Column:
     return F.struct("run_date", name).alias(name)
 
 
+def known_ledgers(tables: Tables, runs: list[dt.date]) -> DataFrame:
+    """``run_date`` and the silver ledger as known at its start, for all ``runs`` at once; keys are told apart by run date."""
+    versions = Window.partitionBy("loan_id", "snapshot_date").orderBy("ingested_at")
+    holds = lambda run: _knows(run, F.col("ingested_at")) & ~F.coalesce(_knows(run, F.col("_next")), F.lit(False))
+    ledger = (tables.raw("loan_ledger").withColumn("_next", F.lead("ingested_at").over(versions))
+              .select(*LEDGER_COLUMNS, F.explode(_runs(runs, holds)).alias("run_date")))
+    return clean.ledger_delinquency(ledger, ["run_date"]).withColumns({"loan_id": _of_run("loan_id"), "Customer_ID": _of_run("Customer_ID")})
+
+
 def training_rows(tables: Tables, runs: list[dt.date], months: int | None = TRAINING_MONTHS) -> DataFrame:
     """``run_date`` and the training table that could have been built at its start, for all ``runs`` at once.
 
     Only applications of the last ``months`` before the run date count, or all
     of them if it is None.
     """
-    versions = Window.partitionBy("loan_id", "snapshot_date").orderBy("ingested_at")
-    holds = lambda run: _knows(run, F.col("ingested_at")) & ~F.coalesce(_knows(run, F.col("_next")), F.lit(False))
-    ledger = (tables.raw("loan_ledger").withColumn("_next", F.lead("ingested_at").over(versions))
-              .select(*LEDGER_COLUMNS, F.explode(_runs(runs, holds)).alias("run_date")))
-    silver = clean.ledger_delinquency(ledger, ["run_date"]).where(F.col("mob").isin(0, tables.mob))
-    silver = silver.withColumns({"loan_id": _of_run("loan_id"), "Customer_ID": _of_run("Customer_ID")})
+    silver = known_ledgers(tables, runs).where(F.col("mob").isin(0, tables.mob))
     labels, anchors = features.label_store(silver, tables.dpd, tables.mob), features.anchor_dates(silver)
 
     clicks = tables.raw("clickstream").distinct()
