@@ -225,3 +225,10 @@ def test_short_lines_go_when_they_repeat_exactly(spark):
     rows = [(1, "All rights reserved.\nThe end"), (2, "Own text\nAll rights reserved.\nThe end"), (3, "All rights reserved!")]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "Own text\nThe end", 3: rows[2][1]}
+
+
+def test_a_line_is_filed_under_few_segments():
+    """The segments are what is shuffled: a long line needs nine, and not many more for those that may have moved."""
+    lines = [prose(i, 12 + i % 60) for i in range(400)]
+    number, own, _ = line_dedup.line_segments(lines, None)
+    assert own.sum() <= 9 * len(lines) and len(number) < 25 * len(lines)
