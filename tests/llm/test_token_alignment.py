@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from riskloom.llm import token_alignment
 from riskloom.llm.token_alignment import PerfectHash, align_tokens, vocabulary_files
 from riskloom.llm.token_counts import _byte_letters
+from tests.llm.conftest import prose
 
 
 def plain_alignment(texts):
@@ -67,3 +68,25 @@ def test_alignment_equals_brute_force(spark, odd_docs, monkeypatch):
 
 def test_no_documents(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *vocabulary_files()).collect() == []
+
+
+def test_new_words_of_many_texts_are_read_together():
+    """Each call of a tokenizer costs more than a word; words seen before need none."""
+    first_file, second_file = vocabulary_files()
+    with open(first_file, encoding="utf-8") as first, open(second_file, "rb") as second:
+        aligner = token_alignment.Aligner(first.read(), second.read())
+    calls, library = [], aligner.second
+
+    class Counted:
+        piece_to_id = library.piece_to_id
+
+        @staticmethod
+        def encode(words, **options):
+            calls.append(len(words))
+            return library.encode(words, **options)
+
+    aligner.second = Counted
+    texts = [f"{prose(i, 30)} number{i}" for i in range(200)]
+    once, again = aligner.align(texts), aligner.align(texts)
+    assert calls == [len({w for t in texts for w in t.split(" ")})]
+    assert all(np.array_equal(x, y) for x, y in zip(once, again))
