@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import columns
 from riskloom.operators import drift, models
 from riskloom.plans import loans, stores
+from riskloom.plans.gold import Tables
 from riskloom.sources import store
 from riskloom.streaming import ledger as streams
 
@@ -112,3 +113,22 @@ def test_monitoring_frames_keep_their_columns_without_rows(spark, sf0001):
 def test_no_valid_pair_is_an_error(spark, sf0001):
     with pytest.raises(ValueError):
         stores.valid_date_pairs(spark, sf0001, last_label="2000-01-01")
+
+
+def test_clicks_are_shuffled_by_customer_only(spark, sf0001):
+    """Dealing whole click rows by all their columns and then by customer moves them three times."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with many customers
+    try:
+        tables = Tables(spark, sf0001)
+        plan = tables.click_means._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Exchange" in line and "fe_1#" in line]
+        found = {r.Customer_ID: (r.click_rows, r.avg_fe_1) for r in tables.click_means.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    first = {r.Customer_ID: r.anchor_date for r in tables.anchors.collect()}
+    clicks = {}
+    for r in {tuple(r) for r in tables.raw("clickstream").collect()}:
+        if r[0] in first and r[-2] < first[r[0]]:
+            clicks.setdefault(r[0], []).append(r[1])
+    means = {c: (len(x), [v for v in x if v is not None]) for c, x in clicks.items()}
+    assert found == {c: (n, sum(x) / len(x) if x else None) for c, (n, x) in means.items()}
