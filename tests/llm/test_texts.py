@@ -217,6 +217,14 @@ def test_documents_are_packed_and_cut_in_tokens(spark, tmp_path):
     assert found.length.max() == 4096 < sizes[1] and (found.start == found.piece * 4096).all()
 
 
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs the vocabulary file in TOKENIZER_DIR")
+def test_known_words_are_not_taken_apart_again():
+    counter = token_counts.TokenCounter(open(VOCABULARY, encoding="utf-8").read())
+    text = "It's a lamp, isn't it?  " * 3 + prose(5, 40)
+    count, counter.split = counter.count(text), None
+    assert counter.count(text) == counter.count(text + " ") == count > 0
+
+
 def test_names_with_a_listed_word_do_not_drop_the_article():
     text = "A long paragraph that tells the whole story of the lamp."
     kept = lambda html: [x[1] for x in page_text.text_blocks(html)]
