@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -232,3 +233,16 @@ def test_a_line_is_filed_under_few_segments():
     lines = [prose(i, 12 + i % 60) for i in range(400)]
     number, own, _ = line_dedup.line_segments(lines, None)
     assert own.sum() <= 9 * len(lines) and len(number) < 25 * len(lines)
+
+
+def test_segments_are_packed_and_still_meet():
+    """Twelve bytes a segment leave a task; lines meet as if every segment had its own row."""
+    lines = [prose(i, 20) for i in range(150)]
+    lines += [line.replace(line.split()[5], "lamp", 1) for line in lines[:60]]
+    number, own, segment = line_dedup.line_segments(lines, None)
+    names = np.array([line_dedup.line_number(line_dedup.line_key(x), x) for x in lines])
+    packed = line_dedup.packed_segments(segment, names[number] | own * line_dedup.OWN).to_pydict()
+    assert sum(map(len, packed["rows"])) == 12 * len(segment)
+    found = {pair for rows in packed["rows"] for a, b in line_dedup.paired_lines(np.frombuffer(rows, line_dedup.FILED), 8) for pair in zip(a.tolist(), b.tolist())}
+    near = {tuple(sorted((int(names[i]), int(names[i + 150])))) for i in range(60) if line_dedup.within_edits(lines[i], lines[i + 150], 8)}
+    assert len(near) > 30 and near <= found
