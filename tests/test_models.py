@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from riskloom.operators import models
+from riskloom.operators.preprocess import OUTPUT_COLUMNS, PreprocessModel
 from riskloom.plans import modelling
 from riskloom.plans.gold import Tables
 
@@ -74,3 +75,28 @@ def test_importance_groups_cover_all_inputs(spark, sf001):
         own = [r.importance for r in tree.values() if r.grp == g.grp]
         assert len(own) == g.features and g.mean_importance == pytest.approx(sum(own) / len(own))
         assert tree[g.top_feature].importance == max(own)
+
+
+@pytest.fixture(scope="module")
+def prepared_rows(spark):
+    """Rows with every model input; the label leans on the first two."""
+    inputs = [((F.hash("id", F.lit(c)) % 100) / 100).alias(c) for c in OUTPUT_COLUMNS]
+    rows = spark.range(300).select(F.concat(F.lit("c"), "id").alias("Customer_ID"), F.lit("2024-01-01").cast("date").alias("snapshot_date"), *inputs)
+    return rows.withColumn("label", (F.col(OUTPUT_COLUMNS[0]) + F.col(OUTPUT_COLUMNS[1]) > 0).cast("int")).checkpoint()
+
+
+def test_candidates_that_differ_in_trees_only_share_a_fit(prepared_rows, monkeypatch):
+    fitted, fit = [], models.fit_pipeline
+
+    def counted(rows, prep, kind, params, *more):
+        fitted.append(params)
+        return fit(rows, prep, kind, params, *more)
+
+    monkeypatch.setattr(models, "fit_pipeline", counted)
+    few, many, deep = ({"trees": t, "depth": d, "rate": 0.1, "sampling": 0.8} for t, d in ((2, 2), (5, 2), (2, 3)))
+    prep = PreprocessModel()
+    together = models.cross_validate(prepared_rows, prep, "boosted", [few, many, deep], 2)
+    assert sorted(map(models.params_text, fitted)) == sorted(map(models.params_text, [many, many, deep, deep]))
+    alone = [models.cross_validate(prepared_rows, prep, "boosted", [p], 2)[0] for p in (few, many, deep)]
+    assert [(r["params"], r["mean_auc"], r["std_auc"]) for r in together] == [(r["params"], r["mean_auc"], r["std_auc"]) for r in alone]
+    assert together[0]["mean_auc"] != together[1]["mean_auc"]
