@@ -100,3 +100,7 @@ def test_candidates_that_differ_in_trees_only_share_a_fit(prepared_rows, monkeyp
     alone = [models.cross_validate(prepared_rows, prep, "boosted", [p], 2)[0] for p in (few, many, deep)]
     assert [(r["params"], r["mean_auc"], r["std_auc"]) for r in together] == [(r["params"], r["mean_auc"], r["std_auc"]) for r in alone]
     assert together[0]["mean_auc"] != together[1]["mean_auc"]
+
+
+def test_forests_remember_the_node_of_each_row(spark):
+    assert models.estimator("forest", models.FOREST_DEFAULT, 1).getCacheNodeIds()
